@@ -501,10 +501,15 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Streaming ------------------------------------------------------------------------------------
 
+def _feed(root: str, name: str) -> str:
+    """A stream source over a raw table: a glob that matches its file or its folder of files."""
+    return f"{table_path(root, name)}*"
+
+
 def price_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "price_stream")
     return feeds.price_stream_latest(
-        spark, table_path(root, "prices"), f"{work}/prices", f"{work}/_checkpoint"
+        spark, _feed(root, "prices"), f"{work}/prices", f"{work}/_checkpoint"
     )
 
 
@@ -512,7 +517,7 @@ def nav_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "nav_stream")
     t = _t(spark, root, ["funds", "instruments", "fx_rates"])
     return feeds.nav_stream_refresh(
-        spark, table_path(root, "positions"), table_path(root, "prices"), t["funds"],
+        spark, _feed(root, "positions"), _feed(root, "prices"), t["funds"],
         t["instruments"], t["fx_rates"], f"{work}/store", f"{work}/_checkpoint",
     )
 
@@ -520,14 +525,14 @@ def nav_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
 def late_price_window_counts(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "late_prices")
     return feeds.late_price_window_counts(
-        spark, table_path(root, "prices"), f"{work}/counts", f"{work}/_checkpoint"
+        spark, _feed(root, "prices"), f"{work}/counts", f"{work}/_checkpoint"
     )
 
 
 def report_run_stream_status(spark: SparkSession, root: str) -> DataFrame:
     work = fresh_dir(spark, "run_status")
     return feeds.report_run_stream_status(
-        spark, table_path(root, "report_runs"), f"{work}/counts", f"{work}/_checkpoint"
+        spark, _feed(root, "report_runs"), f"{work}/counts", f"{work}/_checkpoint"
     )
 
 

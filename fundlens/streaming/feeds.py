@@ -1,7 +1,7 @@
 """Structured Streaming over the feeds: latest prices, live NAV, late-data counts, run status.
 
-Sources are folders of Parquet files that arrive in load order (a file, or a folder of files,
-per delivery); ``max_files`` files make one micro-batch. Every query keeps its progress and
+Sources are folders (or globs) of Parquet files that arrive in load order, one file or more
+per delivery; ``max_files`` files make one micro-batch. Every query keeps its progress and
 state in a checkpoint folder and writes through ``foreachBatch`` into a merge store
 (``sources.storage.merge_latest``). The merge is idempotent, so a batch replayed after a failure
 or a restart leaves the same store: no row is lost or counted twice.
