@@ -117,14 +117,16 @@ def price_series(
     rows = _expand(based, as_of, days)
     cls = normalized(F.col("asset_class"))
     if noise:
-        shock = uniform(seed, "price-shock", "-0.015", "0.015", F.col("value_date"))
+        # narrow exact types keep base * (1 + s * m) within 38 digits, so it is rounded once
+        shock = uniform(seed, "price-shock", "-0.015", "0.015", F.col("value_date")).cast(
+            DecimalType(9, 8))
         key = (F.col("value_date"), F.col("instrument_id"))
         mult = (
             F.when(cls.isin("EQUITY", "ETF") & (F.col("currency") == "USD"),
                    uniform(seed, "price-mult", "0.5", "1.5", *key))
             .when(cls == "BOND", uniform(seed, "price-mult", "0.1", "0.3", *key))
             .otherwise(uniform(seed, "price-mult", "0.3", "1.0", *key))
-        )
+        ).cast(DecimalType(8, 7))
         moved = F.round(F.col("base") * (F.lit(1) + shock * mult), 4)
     else:
         moved = F.col("base")
@@ -175,12 +177,13 @@ def benchmark_series(
     places = places or {}
     day = benchmark_values.where(F.col("value_date") == F.lit(as_of))
     base = day.groupBy("benchmark_code").agg(F.max_by("index_value", "benchmark_id").alias("base"))
-    sens = F.lit(1).cast(DecimalType(10, 4))
+    sens = F.lit(1).cast(DecimalType(6, 4))
     for code, value in sensitivity.items():
-        sens = F.when(F.col("benchmark_code") == code, F.lit(str(value)).cast(DecimalType(10, 4))
+        sens = F.when(F.col("benchmark_code") == code, F.lit(str(value)).cast(DecimalType(6, 4))
                       ).otherwise(sens)
     rows = _expand(base, as_of, days)
-    n = uniform(seed, "benchmark-shock", "-0.01", "0.01", F.col("value_date")) if noise else F.lit(0)
+    n = (uniform(seed, "benchmark-shock", "-0.01", "0.01", F.col("value_date")) if noise
+         else F.lit(0)).cast(DecimalType(9, 8))
     raw = F.col("base") * (F.lit(1) + n * sens)
     level = F.round(raw, 2)
     for p in sorted(set(places.values()) - {2}):
