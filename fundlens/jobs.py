@@ -614,3 +614,47 @@ FROM p JOIN pr ON pr.instrument_id = p.instrument_id AND pr.price_date = p.posit
 LEFT JOIN fx ON fx.from_currency = pr.currency AND fx.rate_date = p.position_date
 WHERE p.fund_id IN (SELECT fund_id FROM funds) AND p.instrument_id IN (SELECT instrument_id FROM instruments)
 """
+
+
+def _sql_text(v) -> str:
+    return "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
+
+
+_LISTED_RULES = ", ".join(
+    f"({_sql_text(c)}, {_sql_text(f)})" for c, fs in SUBSCRIPTION_RULES if fs != "ALL" for f in fs
+)
+_ALL_RULES = ", ".join(_sql_text(c) for c, fs in SUBSCRIPTION_RULES if fs == "ALL")
+SUBSCRIPTION_EXPAND_SQL = f"""
+WITH r(client_code, fund_code) AS (VALUES {_LISTED_RULES}),
+pairs AS (
+  SELECT c.client_id, c.client_code, f.fund_id, f.fund_code
+  FROM r JOIN client_accounts c ON c.client_code = r.client_code
+  JOIN funds f ON f.fund_code = r.fund_code
+  UNION
+  SELECT c.client_id, c.client_code, f.fund_id, f.fund_code
+  FROM client_accounts c, funds f WHERE c.client_code IN ({_ALL_RULES}))
+SELECT *, 1 AS is_active FROM pairs
+"""
+
+_SEED_ROWS = ", ".join(
+    "(" + ", ".join([str(i)] + [_sql_text(r.get(k)) for k in (
+        "client_code", "client_name", "email", "timezone", "preferred_currency",
+        "report_template")]) + ")"
+    for i, r in enumerate(SEED_CLIENTS, start=1)
+)
+VALUES_LOAD_SQL = f"""
+SELECT CAST((SELECT max(client_id) FROM client_accounts) + pos AS BIGINT) AS client_id,
+       client_code, client_name, email, timezone, preferred_currency, report_template,
+       1 AS is_active, TIMESTAMP '{NOW}' AS created_at, TIMESTAMP '{NOW}' AS updated_at
+FROM (VALUES {_SEED_ROWS}) v(pos, client_code, client_name, email, timezone, preferred_currency,
+                             report_template)
+"""
+
+REPORT_RUN_APPEND_SQL = f"""
+WITH f AS ({REPORT_RUN_FANOUT_SQL})
+SELECT CAST((SELECT max(run_id) FROM report_runs) + row_number() OVER (
+         ORDER BY client_id, fund_id, run_date) AS BIGINT) AS run_id,
+       run_date, client_id, fund_id, status, started_at, completed_at, file_path, error_message,
+       TIMESTAMP '{NOW}' AS created_at
+FROM f
+"""
