@@ -537,7 +537,7 @@ def report_run_stream_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL of the jobs whose result depends on the calendar above, for DuckDB over the raw
+# SQL of the expected results of jobs that depend on the calendar above, for DuckDB over the raw
 # tables registered as views under their names.
 REPORT_RUN_FANOUT_SQL = reporting.fanout_sql(NOW)
 REPORT_RUN_RESTART_SQL = reporting.restart_sql(NOW)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fundlens.functions.common import bounded_broadcast, normalized
 from fundlens.functions.decimals import divide_round
 from fundlens.operators.valuation import usd_rates, with_nav_lines
-from fundlens.schema import MONEY_SUM, QUANTITY, RATE
+from fundlens.schema import MONEY_SUM, RATE
 from pyspark.sql.types import DecimalType
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.common import bounded_broadcast, clock as business_clock, normalized
 from fundlens.functions.decimals import divide_round
-from fundlens.operators.valuation import NAV_LINES_SQL, usd_rates, with_nav_lines
+from fundlens.operators.valuation import NAV_LINES_SQL, usd_rates
 from fundlens.schema import MONEY, MONEY_SUM, RATE
 
 FANOUT_COLUMNS = (

@@ -1,4 +1,4 @@
-"""Declared contracts of the nine fund-reporting tables.
+"""Declarations of the nine fund-reporting tables.
 
 Each table has a fixed flat schema, the columns it requires, its unique keys, its foreign keys,
 byte-length limits on text columns and the defaults that fill omitted columns. The integrity

@@ -27,7 +27,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fundlens.functions.common import labels_overlapping, range_label
 from fundlens.operators.restatement import latest_by_key
 from fundlens.schema import TABLES
-from fundlens.sources.tables import check_schema, read_table, table_path
+from fundlens.sources.tables import read_table
 
 LABEL = "range_label"
 PERIOD = "period"
@@ -183,9 +183,3 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name].schema)
 
-
-__all__ = [
-    "check_schema", "empty_table", "land", "merge_latest", "month_of", "read_jdbc", "read_range",
-    "read_store", "read_stored", "scan_stored", "stored_path", "table_path", "write_clustered",
-    "write_range_partitioned", "write_table",
-]

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the sample tables and a DuckDB reference engine."""
+"""Shared fixtures: one local Spark session, the sample tables and DuckDB for expected results."""
 
 from __future__ import annotations
 
