@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.functions.common import bounded_broadcast, clock
+from fundlens.functions.common import clock
 from fundlens.operators import integrity, reporting, series, valuation
 from fundlens.schema import LOAD_ORDER, NAV_COLUMNS, TABLES
 from fundlens.sources import storage
@@ -217,6 +217,10 @@ def publish_daily_nav(lines: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*NAV_COLUMNS, storage.LABEL)
 
 
+# Upper bound of the days one incremental refresh recomputes (about 27 years of calendar days).
+MAX_REFRESH_DAYS = 10_000
+
+
 def nav_incremental_refresh(
     spark: SparkSession, inputs: dict[str, DataFrame], store_path: str, state_path: str,
     checkpoint: dt.datetime | None = None,
@@ -237,12 +241,21 @@ def nav_incremental_refresh(
             checkpoint = dt.datetime(1900, 1, 1)
     cp = F.lit(checkpoint.isoformat(sep=" ")).cast("timestamp_ntz")
     pos, px = inputs["positions"], inputs["prices"]
-    days = pos.where(F.col("loaded_at") > cp).select(F.col("position_date").alias("day")).union(
+    touched = pos.where(F.col("loaded_at") > cp).select(F.col("position_date").alias("day")).union(
         px.where(F.col("loaded_at") > cp).select(F.col("price_date").alias("day"))
     ).distinct()
-    days = bounded_broadcast(days)
-    lines = valuation.nav_lines(pos, inputs["funds"], inputs["instruments"], px, inputs["fx_rates"])
-    fresh = lines.join(days, lines.position_date == days.day, "left_semi").select(*NAV_COLUMNS)
+    # The affected days are at most one per calendar day of the history; as a literal list they
+    # reach both Parquet scans as a pushed filter (row groups and date partitions are skipped).
+    days = [r.day for r in touched.limit(MAX_REFRESH_DAYS + 1).collect()]
+    if len(days) > MAX_REFRESH_DAYS:
+        raise ValueError(f"more than {MAX_REFRESH_DAYS} days to refresh; run a full rebuild")
+    day_filter = F.col("position_date").isin(days)
+    pos_days = pos.where(day_filter)
+    px_days = px.where(F.col("price_date").isin(days))
+    lines = valuation.nav_lines(
+        pos_days, inputs["funds"], inputs["instruments"], px_days, inputs["fx_rates"]
+    )
+    fresh = lines.select(*NAV_COLUMNS)
     fresh = fresh.checkpoint()
     (
         fresh.withColumn("nav_day", F.col("position_date"))

@@ -108,10 +108,18 @@ def merge_latest(
     )
 
 
-def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The current rows of a merge store, without its partition column."""
+def read_store(
+    spark: SparkSession, path: str, schema: StructType, periods: list[str] | None = None
+) -> DataFrame:
+    """The current rows of a merge store, without its partition column.
+
+    ``periods`` limits the read to those month partitions (the others are pruned unread).
+    """
     full = StructType(list(schema.fields) + [StructField(PERIOD, StringType())])
-    return spark.read.schema(full).parquet(path).drop(PERIOD)
+    df = spark.read.schema(full).parquet(path)
+    if periods is not None:
+        df = df.where(F.col(PERIOD).isin(periods))
+    return df.drop(PERIOD)
 
 
 def month_of(date_col: str) -> Column:

@@ -137,9 +137,11 @@ def nav_stream_refresh(
                                  storage.month_of("price_date"))
         if bp.isEmpty() and br.isEmpty():
             return
-        positions = storage.read_store(spark, pos_path, TABLES["positions"].schema)
+        # Lines touched by this batch lie in the months of its rows: read only those partitions.
+        months = [r.m for r in batch.select(storage.month_of("day").alias("m")).distinct().collect()]
         try:
-            prices = storage.read_store(spark, px_path, TABLES["prices"].schema)
+            positions = storage.read_store(spark, pos_path, TABLES["positions"].schema, months)
+            prices = storage.read_store(spark, px_path, TABLES["prices"].schema, months)
         except AnalysisException:
             return
         touched_pos = bp.select(*POSITION_KEYS)
