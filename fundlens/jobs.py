@@ -658,3 +658,26 @@ SELECT CAST((SELECT max(run_id) FROM report_runs) + row_number() OVER (
        TIMESTAMP '{NOW}' AS created_at
 FROM f
 """
+
+CHECKED_LOAD_SQL = integrity.checked_load_sql(CHECKED_TABLE)
+
+_A = AS_OF.isoformat()
+SEED_UNIVERSE_LOAD_SQL = f"""
+WITH s AS ({SUBSCRIPTION_EXPAND_SQL}),
+px AS (SELECT instrument_id, arg_max(close_price, (loaded_at, price_id)) AS base
+       FROM prices WHERE price_date = DATE '{_A}' GROUP BY ALL),
+h AS ({POSITION_SNAPSHOTS_SQL})
+SELECT 'clients' AS entity, count(*) AS row_count FROM client_accounts
+UNION ALL SELECT 'funds', count(*) FROM funds
+UNION ALL SELECT 'client_fund_subscriptions', count(*) FROM s
+UNION ALL SELECT 'instruments', count(*) FROM instruments
+UNION ALL SELECT 'positions', count(*) FROM h
+UNION ALL SELECT 'prices', {series.SPINE_DAYS} * count(*) FROM px
+  JOIN instruments i ON i.instrument_id = px.instrument_id WHERE px.base IS NOT NULL
+UNION ALL SELECT 'fx_rates', {series.SPINE_DAYS} * count(DISTINCT upper(trim(from_currency)))
+  FROM fx_rates WHERE rate_date = DATE '{_A}' AND to_currency = 'USD'
+UNION ALL SELECT 'benchmark_values', {series.SPINE_DAYS} * count(DISTINCT benchmark_code)
+  FROM benchmark_values WHERE value_date = DATE '{_A}'
+UNION ALL SELECT 'report_runs', count(*) FROM s
+  JOIN client_accounts c ON c.client_id = s.client_id JOIN funds f ON f.fund_id = s.fund_id
+"""

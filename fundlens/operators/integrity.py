@@ -348,3 +348,70 @@ NOT_NULL_VIOLATIONS_SQL = not_null_sql()
 DUPLICATE_KEYS_SQL = duplicate_keys_sql()
 ORPHAN_ROWS_SQL = orphan_rows_sql()
 TYPE_CONFORMANCE_SQL = type_conformance_sql()
+
+
+def _row_rules_sql(name: str) -> str:
+    """One row per (row, rule, constraint) that a row of ``name`` breaks, as DuckDB SQL."""
+    spec = TABLES[name]
+    rid = f"CAST(t.{spec.id_column} AS BIGINT)"
+    parts = []
+    for c in spec.required:
+        cond = _sql_missing(spec, c).replace(c, f"t.{c}")
+        parts.append(f"SELECT '{name}' AS table_name, {rid} AS row_id, 'not_null' AS rule, "
+                     f"'{c}' AS constraint_columns FROM {name} t WHERE {cond}")
+    for key in spec.unique:
+        on = " AND ".join(f"d.{c} = t.{c}" for c in key)
+        keys = ", ".join(key)
+        parts.append(
+            f"SELECT '{name}', {rid}, 'unique', '{','.join(key)}' FROM {name} t JOIN "
+            f"(SELECT {keys} FROM {name} GROUP BY {keys} HAVING count(*) > 1) d ON {on}")
+    for fk in spec.foreign_keys:
+        parts.append(
+            f"SELECT '{name}', {rid}, 'foreign_key', '{fk.column}' FROM {name} t "
+            f"WHERE t.{fk.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {fk.parent} p "
+            f"WHERE p.{fk.parent_column} = t.{fk.column})")
+    lo, hi = FLAG_RANGE
+    for c, limit in spec.max_bytes.items():
+        parts.append(f"SELECT '{name}', {rid}, 'type', '{c}' FROM {name} t "
+                     f"WHERE octet_length(encode(t.{c})) > {limit}")
+    for c in spec.flags:
+        parts.append(f"SELECT '{name}', {rid}, 'type', '{c}' FROM {name} t "
+                     f"WHERE t.{c} < {lo} OR t.{c} > {hi}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def quarantine_sql() -> str:
+    return "\nUNION ALL\n".join(_row_rules_sql(n) for n in TABLES)
+
+
+def checked_load_sql(name: str) -> str:
+    return f"""
+SELECT rule, constraint_columns, count(*) AS violations FROM ({_row_rules_sql(name)}) r
+GROUP BY rule, constraint_columns
+"""
+
+
+def store_rebuild_sql() -> str:
+    order = ", ".join(f"('{n}', {i})" for i, n in enumerate(TABLES, start=1))
+    counts = "\nUNION ALL\n".join(f"SELECT '{n}' AS entity, count(*) AS n FROM {n}" for n in TABLES)
+    return f"""
+WITH q AS ({quarantine_sql()}),
+v AS (SELECT table_name, count(*) AS n FROM q GROUP BY table_name),
+t(entity, load_order) AS (VALUES {order}),
+rc AS ({counts}),
+j AS (SELECT t.entity, t.load_order, COALESCE(v.n, 0) AS n, rc.n AS rows
+      FROM t LEFT JOIN v ON v.table_name = t.entity JOIN rc ON rc.entity = t.entity),
+f AS (SELECT min(load_order) AS first_fail FROM j WHERE n > 0)
+SELECT entity, CAST(load_order AS INTEGER) AS load_order,
+       CASE WHEN first_fail IS NULL OR load_order < first_fail THEN 'LOADED'
+            WHEN load_order = first_fail THEN 'FAILED' ELSE 'NOT_RUN' END AS status,
+       CASE WHEN first_fail IS NOT NULL AND load_order > first_fail THEN NULL
+            ELSE CAST(n AS BIGINT) END AS violations,
+       CASE WHEN first_fail IS NULL OR load_order < first_fail THEN CAST(rows AS BIGINT)
+            ELSE CAST(0 AS BIGINT) END AS row_count
+FROM j, f
+"""
+
+
+QUARANTINE_LOAD_SQL = quarantine_sql()
+STORE_REBUILD_LOAD_SQL = store_rebuild_sql()
