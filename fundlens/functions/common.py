@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fundlens.schema import FUTURE_PARTITION, RANGE_PARTITIONS
 
-# Row limit under which a side of a join is broadcast. It is checked on the data itself, so a
-# dimension that outgrows it falls back to a shuffle join instead of exhausting executor memory.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Row limits under which a side of a join is broadcast. They are checked on the data itself, so
+# a dimension that outgrows them falls back to a shuffle join instead of exhausting executor
+# memory. Dimension rows carry names of up to a few hundred bytes; key-only sets are 8 bytes a row.
+BROADCAST_ROW_LIMIT = 250_000
+BROADCAST_KEY_LIMIT = 4_000_000
 
 
 def normalized(c: Column) -> Column:
@@ -47,16 +49,24 @@ def labels_overlapping(lo: dt.date, hi: dt.date) -> list[str]:
     return labels
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+def bounded_broadcasts(*frames: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
+    """Broadcast each frame that holds at most ``max_rows`` rows; the others are returned as they are.
 
-    The check reads at most ``max_rows + 1`` rows. Above the limit the frame is returned as it
-    is, and Spark plans a shuffle join for it (adaptive execution may still broadcast it when the
+    All frames are checked in one Spark job that reads at most ``max_rows + 1`` rows of each.
+    Above the limit a frame joins by shuffle (adaptive execution may still broadcast it when its
     measured size turns out small).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    probe = None
+    for n, df in enumerate(frames):
+        part = df.limit(max_rows + 1).select(F.lit(n).alias("_frame"))
+        probe = part if probe is None else probe.unionAll(part)
+    sizes = {r["_frame"]: r["count"] for r in probe.groupBy("_frame").count().collect()}
+    return [F.broadcast(df) if sizes.get(n, 0) <= max_rows else df for n, df in enumerate(frames)]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows (see ``bounded_broadcasts``)."""
+    return bounded_broadcasts(df, max_rows=max_rows)[0]
 
 
 def ts_literal(value: dt.datetime) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundlens.functions.common import bounded_broadcast, ts_literal
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast, ts_literal
 from fundlens.schema import FLAG_RANGE, NOW, TABLES, TableSpec
 
 RULE_NOT_NULL = "not_null"
@@ -143,7 +143,8 @@ def orphan_rows(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | No
     for name, df in tables.items():
         spec = TABLES[name]
         for fk in spec.foreign_keys:
-            pk = bounded_broadcast(_parent_keys(parents, fk.parent, fk.parent_column))
+            pk = bounded_broadcast(
+                _parent_keys(parents, fk.parent, fk.parent_column), BROADCAST_KEY_LIMIT)
             child = df.where(F.col(fk.column).isNotNull())
             orphans = child.join(pk, child[fk.column] == pk["_pk"], "left_anti")
             parts.append(orphans.select(
@@ -182,7 +183,7 @@ def annotate(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFra
     for n, fk in enumerate(spec.foreign_keys):
         flag = f"_fk{n}"
         pk = bounded_broadcast(_parent_keys(parents, fk.parent, fk.parent_column).select(
-            F.col("_pk").alias(f"_pk{n}"), F.lit(True).alias(flag)))
+            F.col("_pk").alias(f"_pk{n}"), F.lit(True).alias(flag)), BROADCAST_KEY_LIMIT)
         out = out.join(pk, out[fk.column] == pk[f"_pk{n}"], "left")
         items.append(F.when(F.col(fk.column).isNotNull() & F.col(flag).isNull(), F.struct(
             F.lit(RULE_FOREIGN_KEY).alias("rule"), F.lit(fk.column).alias("constraint_columns"))))

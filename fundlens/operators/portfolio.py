@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlens.functions.common import bounded_broadcast, normalized
+from fundlens.functions.common import bounded_broadcasts, normalized
 from fundlens.functions.decimals import divide_round
 from fundlens.operators.valuation import usd_rates, with_nav_lines
 from fundlens.schema import MONEY_SUM, RATE
@@ -127,8 +127,7 @@ def fund_nav_base_currency(daily: DataFrame, funds: DataFrame, fx_rates: DataFra
 
     No fallback: a missing base currency or rate gives a NULL ``nav_base`` (USD alone is 1).
     """
-    f = bounded_broadcast(funds.select("fund_id", "base_currency"))
-    fx = bounded_broadcast(usd_rates(fx_rates))
+    f, fx = bounded_broadcasts(funds.select("fund_id", "base_currency"), usd_rates(fx_rates))
     j = daily.join(f, "fund_id").join(
         fx,
         (F.col("base_currency") == fx.rate_currency) & (F.col("position_date") == fx.rate_date),

@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.common import bounded_broadcast, clock as business_clock, normalized
+from fundlens.functions.common import (
+    BROADCAST_KEY_LIMIT, bounded_broadcast, bounded_broadcasts, clock as business_clock, normalized,
+)
 from fundlens.functions.decimals import divide_round
 from fundlens.operators.valuation import NAV_LINES_SQL, usd_rates
 from fundlens.schema import MONEY, MONEY_SUM, RATE
@@ -27,8 +29,10 @@ FANOUT_COLUMNS = (
 
 def active_subscriptions(subs: DataFrame, clients: DataFrame, funds: DataFrame) -> DataFrame:
     """Subscriptions flagged exactly 1 whose client and fund both exist (rows kept as they are)."""
-    c = bounded_broadcast(clients.select("client_id").distinct())
-    f = bounded_broadcast(funds.select("fund_id").distinct())
+    c, f = bounded_broadcasts(
+        clients.select("client_id").distinct(), funds.select("fund_id").distinct(),
+        max_rows=BROADCAST_KEY_LIMIT,
+    )
     return (
         subs.where(F.col("is_active") == 1)
         .join(c, "client_id", "left_semi")
@@ -45,8 +49,7 @@ def report_run_fanout(
     fund flags do not stop a run. The report path names the client by id and the fund by code.
     """
     clock = business_clock(now)
-    c = bounded_broadcast(clients.select("client_id"))
-    f = bounded_broadcast(funds.select("fund_id", "fund_code"))
+    c, f = bounded_broadcasts(clients.select("client_id"), funds.select("fund_id", "fund_code"))
     runs = subs.where(F.col("is_active") == 1).select("client_id", "fund_id").join(
         c, "client_id"
     ).join(f, "fund_id")
@@ -303,15 +306,14 @@ SELECT *, CAST(ROUND(nav_usd / rate, 2) AS DECIMAL(20,2)) AS nav_client FROM j
 
 def stale_subscription_flags(subs: DataFrame, clients: DataFrame, funds: DataFrame) -> DataFrame:
     """Active subscriptions that still produce runs though ended or on an inactive party."""
-    c = bounded_broadcast(
+    c, f = bounded_broadcasts(
         clients.groupBy("client_id").agg(
             F.max(F.coalesce((F.col("is_active") != 1).cast("int"), F.lit(1))).alias("c_off")
-        )
-    )
-    f = bounded_broadcast(
+        ),
         funds.groupBy("fund_id").agg(
             F.max(F.coalesce((F.col("is_active") != 1).cast("int"), F.lit(1))).alias("f_off")
-        )
+        ),
+        max_rows=BROADCAST_KEY_LIMIT,
     )
     act = subs.where(F.col("is_active") == 1).join(c, "client_id", "left").join(f, "fund_id", "left")
     reasons = F.array(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from fundlens.functions.common import bounded_broadcast, day_offsets, normalized
+from fundlens.functions.common import bounded_broadcasts, day_offsets, normalized
 from fundlens.functions.decimals import nav_product
 from fundlens.functions.noise import uniform
 from fundlens.schema import LEVEL, MONEY_SUM, PRICE, RATE
@@ -78,8 +78,9 @@ def position_snapshots(
 ) -> DataFrame:
     """Each fund's as-of holdings repeated on every day of the spine, with codes resolved."""
     h = as_of_holdings(positions, as_of)
-    f = bounded_broadcast(funds.select("fund_id", "fund_code"))
-    i = bounded_broadcast(instruments.select("instrument_id", "ticker"))
+    f, i = bounded_broadcasts(
+        funds.select("fund_id", "fund_code"), instruments.select("instrument_id", "ticker")
+    )
     resolved = h.join(f, "fund_id").join(i, "instrument_id")
     return _expand(resolved, as_of, days).select(
         "fund_id", "fund_code", "instrument_id", "ticker",
@@ -205,15 +206,15 @@ def seed_nav_noise_free(
     the series rate of the instrument's currency, or 1 when that currency has none.
     """
     h = as_of_holdings(positions, as_of)
-    f = bounded_broadcast(funds.select("fund_id", "fund_code"))
-    inst = bounded_broadcast(instruments.select("instrument_id", "currency", "asset_class"))
     px = as_of_prices(prices, as_of).withColumnRenamed("base", "base_price")
-    rates = bounded_broadcast(
+    f, inst, rates = bounded_broadcasts(
+        funds.select("fund_id", "fund_code"),
+        instruments.select("instrument_id", "currency", "asset_class"),
         as_of_rates(fx_rates, as_of).select(
             F.col("from_currency").alias("rate_currency"),
             F.when(F.col("from_currency") == "USD", F.lit(1)).otherwise(F.col("base"))
             .cast(RATE).alias("series_rate"),
-        )
+        ),
     )
     lines = (
         h.join(f, "fund_id").join(inst, "instrument_id").join(px, "instrument_id")

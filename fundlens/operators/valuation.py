@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.common import bounded_broadcast
+from fundlens.functions.common import bounded_broadcasts
 from fundlens.functions.decimals import nav_product
 from fundlens.schema import NAV_COLUMNS, RATE
 
@@ -42,9 +42,10 @@ def nav_lines(
     Extra columns: position_id, fund_id, instrument_id and fx_matched (a direct rate was found).
     """
     p = positions.select("position_id", "fund_id", "instrument_id", "position_date", "quantity")
-    f = bounded_broadcast(funds.select("fund_id", "fund_code", "fund_name"))
-    i = bounded_broadcast(
-        instruments.select("instrument_id", "ticker", "instrument_name", "asset_class")
+    f, i, fx = bounded_broadcasts(
+        funds.select("fund_id", "fund_code", "fund_name"),
+        instruments.select("instrument_id", "ticker", "instrument_name", "asset_class"),
+        usd_rates(fx_rates),
     )
     pr = prices.select(
         F.col("instrument_id").alias("pr_instrument_id"),
@@ -52,7 +53,6 @@ def nav_lines(
         F.col("close_price"),
         F.col("currency").alias("price_currency"),
     )
-    fx = bounded_broadcast(usd_rates(fx_rates))
     priced = p.join(
         pr,
         (p.instrument_id == pr.pr_instrument_id) & (p.position_date == pr.price_date),

@@ -16,7 +16,7 @@ from pyspark.sql.types import (
     DateType, DecimalType, LongType, StringType, StructField, StructType,
 )
 
-from fundlens.functions.common import bounded_broadcast, normalized
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcasts, normalized
 from fundlens.functions.decimals import nav_product
 from fundlens.operators.restatement import latest_by_key
 from fundlens.schema import PRICE, RATE, TABLES
@@ -92,15 +92,16 @@ def nav_stream_refresh(
     pos_path = storage.stored_path(store_root, "positions")
     px_path = storage.stored_path(store_root, "prices")
     nav_path = storage.stored_path(store_root, "daily_nav")
-    f = bounded_broadcast(funds.select("fund_id"))
-    i = bounded_broadcast(instruments.select("instrument_id"))
     fx = latest_by_key(
         fx_rates, ["rate_date", "from_currency", "to_currency"], ["fx_rate_id"]
     ).where(F.col("to_currency") == "USD").select(
         F.col("from_currency").alias("price_currency"),
         F.col("rate_date").alias("position_date"), F.col("rate").alias("fx_rate"),
     )
-    fx = bounded_broadcast(fx)
+    f, i = bounded_broadcasts(
+        funds.select("fund_id"), instruments.select("instrument_id"), max_rows=BROADCAST_KEY_LIMIT
+    )
+    (fx,) = bounded_broadcasts(fx)
     common = [
         "kind", "row_id", "fund_id", "instrument_id", "day", "quantity", "close_price",
         "currency", "source", "loaded_at",
