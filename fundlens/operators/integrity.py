@@ -156,12 +156,15 @@ def orphan_rows(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | No
     return _union(parts) if parts else None
 
 
-def annotate(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+def annotate(
+    df: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None
+) -> DataFrame:
     """Add ``_rules``: every (rule, constraint_columns) the row breaks; empty when valid.
 
     Keys shared by several rows and missing parents are found with joins to small per-key
     tables, so each row's verdict is computed where the row is, and copies of a row are judged
-    alike.
+    alike. With ``stored`` (the rows already in the table), a batch row whose key is already
+    stored also breaks that unique key.
     """
     spec = TABLES[name]
     items: list[Column] = []
@@ -177,8 +180,15 @@ def annotate(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFra
         dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(
             (F.col("_n") > 1)
         ).select(*key, F.lit(True).alias(flag))
+        if stored is not None:
+            held = stored.select(*key).where(_all_present(key)).distinct().select(
+                *key, F.lit(True).alias(f"{flag}s"))
+            out = out.join(held, list(key), "left")
+            dup_cond = F.col(flag).isNotNull() | F.col(f"{flag}s").isNotNull()
+        else:
+            dup_cond = F.col(flag).isNotNull()
         out = out.join(dups, list(key), "left")
-        items.append(F.when(F.col(flag).isNotNull(), F.struct(
+        items.append(F.when(dup_cond, F.struct(
             F.lit(RULE_UNIQUE).alias("rule"), F.lit(",".join(key)).alias("constraint_columns"))))
     for n, fk in enumerate(spec.foreign_keys):
         flag = f"_fk{n}"
@@ -247,6 +257,36 @@ def assign_ids(
     return j.select(*df.columns, new_id.alias(new_col))
 
 
+def conform(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Cast supplied columns to their declared types; report values that do not fit.
+
+    Numbers are rounded to the column's scale (halves away from zero); a value that overflows its
+    type or does not parse becomes NULL in the conformed batch and is reported as
+    ``(_row, column_name, value)`` with its original text. ``_row`` identifies the row in both
+    results. The empty string counts as NULL, as in the declared text columns.
+    """
+    spec = TABLES[name]
+    indexed = df.withColumn("_row", F.monotonically_increasing_id())
+    cols, faults = [], []
+    for column in df.columns:
+        if column not in spec.column_names:
+            continue
+        dtype = spec.dtype(column)
+        raw = F.col(column)
+        if isinstance(dtype, StringType):
+            value = F.when(raw.cast("string") != F.lit(""), raw.cast("string"))
+        else:
+            value = raw.try_cast(dtype)
+        cols.append(value.alias(column))
+        faults.append(F.when(raw.isNotNull() & value.isNull() & ~(raw.cast("string") == F.lit("")),
+                             F.struct(F.lit(column).alias("column_name"),
+                                      raw.cast("string").alias("value"))))
+    conformed = indexed.select("_row", *cols)
+    violations = indexed.select("_row", F.explode(F.array(*faults)).alias("v")).where(
+        F.col("v").isNotNull()).select("_row", "v.*") if faults else None
+    return conformed, violations
+
+
 def apply_defaults(
     df: DataFrame, name: str, now: dt.datetime | None = None, with_identity: bool = False
 ) -> DataFrame:

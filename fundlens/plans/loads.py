@@ -23,17 +23,20 @@ from fundlens.session import ensure_checkpoint_dir
 
 
 def checked_load(
-    tables: dict[str, DataFrame], name: str, store_root: str, parents: dict[str, DataFrame] | None = None
+    tables: dict[str, DataFrame], name: str, store_root: str,
+    parents: dict[str, DataFrame] | None = None, stored: DataFrame | None = None,
 ) -> DataFrame:
     """Validate one table's batch; write it whole to the store only when no rule fails.
 
     Returns one row per (rule, constraint_columns) violated with the number of offending rows;
-    no rows means the batch was written.
+    no rows means the batch was written (appended when ``stored`` rows are given, whose keys the
+    batch must not repeat).
     """
-    annotated = integrity.annotate(tables[name], name, parents or tables).checkpoint()
+    annotated = integrity.annotate(tables[name], name, parents or tables, stored).checkpoint()
     summary = integrity.rule_summary(annotated).checkpoint()
     if summary.isEmpty():
-        storage.write_table(integrity.valid_rows(annotated, name), store_root, name)
+        mode = "append" if stored is not None else "overwrite"
+        storage.write_table(integrity.valid_rows(annotated, name), store_root, name, mode=mode)
     return summary
 
 

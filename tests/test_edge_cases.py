@@ -225,3 +225,42 @@ def test_series_laws(spark):
     assert {r.from_currency for r in rates} == {"EUR", "USD"}
     assert all(r.rate == 1 for r in rates if r.from_currency == "USD")
     assert all(abs(r.rate - D("1.1")) <= D("0.005") for r in rates if r.from_currency == "EUR")
+
+
+def test_unique_check_covers_stored_rows(spark):
+    stored = table(spark, "prices", [(1, 10, DAY, D("1"), "USD", None, None)])
+    batch = table(spark, "prices", [(2, 10, DAY, D("2"), "USD", None, None),
+                                    (3, 11, DAY, D("2"), "USD", None, None)])
+    inst = table(spark, "instruments", [(10, "A", "A", None, None, "X", None, 1),
+                                        (11, "B", "B", None, None, "X", None, 1)])
+    marked = integrity.annotate(batch, "prices", {"instruments": inst}, stored)
+    rules = {r.price_id: [(x.rule, x.constraint_columns) for x in r._rules] for r in marked.collect()}
+    assert rules == {2: [("unique", "instrument_id,price_date")], 3: []}
+
+
+def test_conform_rounds_and_reports_overflow(spark):
+    batch = spark.createDataFrame(
+        [("1", "10.1234565"), ("2", "100000000000000"), ("3", "abc"), ("4", None)],
+        "position_id string, quantity string",
+    )
+    conformed, faults = integrity.conform(batch, "positions")
+    got = {r.position_id: r.quantity for r in conformed.collect()}
+    assert got == {1: D("10.123457"), 2: None, 3: None, 4: None}
+    assert sorted(r.value for r in faults.collect()) == ["100000000000000", "abc"]
+
+
+def test_views_name_the_tables_and_the_valuation(spark):
+    from fundlens.sources.views import register_views
+
+    pos = [(1, 1, 10, DAY, D("2"), None)]
+    px = [(1, 10, DAY, D("3"), "USD", None, None)]
+    tables = {
+        "positions": table(spark, "positions", pos),
+        "prices": table(spark, "prices", px),
+        "funds": table(spark, "funds", [(1, "F1", "F", None, "USD", None, None, None, 1, None)]),
+        "instruments": table(spark, "instruments", [(10, "A", "A", None, None, "X", None, 1)]),
+        "fx_rates": table(spark, "fx_rates", []),
+    }
+    assert "v_daily_nav" in register_views(spark, tables)
+    (row,) = spark.sql("SELECT fund_code, nav_usd FROM v_daily_nav").collect()
+    assert (row.fund_code, row.nav_usd) == ("F1", D("6.00"))
