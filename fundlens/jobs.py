@@ -437,13 +437,17 @@ def table_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def range_partition_write(spark: SparkSession, root: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'ranged')}/positions"
-    storage.write_range_partitioned(read_table(spark, root, "positions"), path, "position_date")
+    storage.write_range_partitioned(
+        read_table(spark, root, "positions"), path, "position_date", ["fund_id", "instrument_id"]
+    )
     return spark.read.schema(TABLES["positions"].schema.add("range_label", "string")).parquet(path)
 
 
 def range_partition_read(spark: SparkSession, root: str) -> DataFrame:
     path = f"{fresh_dir(spark, 'ranged')}/positions"
-    storage.write_range_partitioned(read_table(spark, root, "positions"), path, "position_date")
+    storage.write_range_partitioned(
+        read_table(spark, root, "positions"), path, "position_date", ["fund_id", "instrument_id"]
+    )
     return storage.read_range(
         spark, path, TABLES["positions"].schema, "position_date", RANGE_FROM, RANGE_TO
     ).drop(storage.LABEL)

@@ -216,7 +216,9 @@ def report_run_append(
 def publish_daily_nav(lines: DataFrame, path: str) -> DataFrame:
     """Store the NAV lines partitioned by yearly range label, replacing the table; read back."""
     spark = lines.sparkSession
-    storage.write_range_partitioned(lines.select(*NAV_COLUMNS), path, "position_date")
+    storage.write_range_partitioned(
+        lines.select(*NAV_COLUMNS), path, "position_date", ["fund_code", "ticker"]
+    )
     return spark.read.parquet(path).select(*NAV_COLUMNS, storage.LABEL)
 
 
@@ -262,7 +264,7 @@ def nav_incremental_refresh(
     fresh = fresh.checkpoint()
     (
         fresh.withColumn("nav_day", F.col("position_date"))
-        .repartition("nav_day")
+        .repartitionByRange("nav_day", "fund_code", "ticker")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("nav_day")

@@ -38,11 +38,18 @@ def stored_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_range_partitioned(df: DataFrame, path: str, date_col: str) -> None:
-    """Write ``df`` partitioned by the yearly range label of ``date_col``, replacing the table."""
+def write_range_partitioned(
+    df: DataFrame, path: str, date_col: str, ties: list[str] | None = None
+) -> None:
+    """Write ``df`` partitioned by the yearly range label of ``date_col``, replacing the table.
+
+    Rows are range-partitioned on (date, ``ties``) before the write, so each task writes a
+    contiguous run of dates (few files, tight date statistics) and a day with many rows is split
+    between tasks by the tie columns instead of landing in one.
+    """
     (
         df.withColumn(LABEL, range_label(F.col(date_col)))
-        .repartition(LABEL, date_col)
+        .repartitionByRange(date_col, *(ties or []))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(LABEL)
@@ -87,7 +94,8 @@ def merge_latest(
     ``period`` (a string column computed from the business date) names the store partition of a
     row. Only partitions present in the batch are read and rewritten. The merged partitions are
     checkpointed to the shared folder before they replace the stored ones, so the write never
-    reads the files it overwrites.
+    reads the files it overwrites. The rows are range-partitioned on (period, keys), so a month
+    is written by as many tasks as its size needs, each covering a contiguous key range.
     """
     spark = feed.sparkSession
     cols = feed.columns
@@ -100,7 +108,7 @@ def merge_latest(
         batch = old.unionByName(batch.select(*cols, PERIOD))
     merged = latest_by_key(batch, keys + [PERIOD], order).checkpoint()
     (
-        merged.repartition(PERIOD)
+        merged.repartitionByRange(PERIOD, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PERIOD)
