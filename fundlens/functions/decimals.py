@@ -72,3 +72,19 @@ def divide_round(
     signed = F.when(F.signum(n) * F.signum(d) < 0, -units).otherwise(units)
     value = (signed / F.lit(Decimal(10) ** places)).cast(out)
     return F.when(d != 0, value)
+
+
+def divide_round_sql(
+    numerator: str, num_scale: int, denominator: str, den_scale: int, places: int, out: str
+) -> str:
+    """The SQL text of ``divide_round`` for engines whose decimal division goes through DOUBLE.
+
+    The quotient of the unscaled 128-bit integers is rounded with integer arithmetic, halves away
+    from zero, so a value a hair below a half cent is not rounded up by a binary approximation.
+    """
+    shift = den_scale - num_scale + places
+    n = f"(CAST(({numerator}) * {10**num_scale} AS HUGEINT) * {10**max(shift, 0)})"
+    d = f"(CAST(({denominator}) * {10**den_scale} AS HUGEINT) * {10**max(-shift, 0)})"
+    q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
+    unit = f"CAST({Decimal(1).scaleb(-places)} AS DECIMAL({places + 1},{places}))"
+    return f"CAST(CASE WHEN {d} <> 0 THEN CAST({q} AS DECIMAL(38,0)) * {unit} END AS {out})"

@@ -171,6 +171,10 @@ def benchmark_beta(spark: SparkSession, root: str) -> DataFrame:
     return market.benchmark_beta(fund_vs_benchmark(spark, root))
 
 
+def benchmark_tracking_error(spark: SparkSession, root: str) -> DataFrame:
+    return market.benchmark_tracking_error(fund_vs_benchmark(spark, root))
+
+
 def stale_prices(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, ["prices", "instruments"])
     return market.stale_prices(restatement.latest_prices(t["prices"]), t["instruments"], 5)
@@ -296,6 +300,14 @@ def nav_in_client_currency(spark: SparkSession, root: str) -> DataFrame:
     return reporting.nav_in_client_currency(lines, t["fx_rates"], REPORT_DATE)
 
 
+def fund_nav_client_currency(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root, _SUB_TABLES + ["fx_rates"])
+    return reporting.fund_nav_client_currency(
+        _daily(spark, root), t["client_fund_subscriptions"], t["client_accounts"], t["funds"],
+        t["fx_rates"],
+    )
+
+
 def stale_subscription_flags(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, _SUB_TABLES)
     return reporting.stale_subscription_flags(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlens.functions.common import bounded_broadcasts, normalized
-from fundlens.functions.decimals import divide_round
+from fundlens.functions.decimals import divide_round, divide_round_sql
 from fundlens.operators.valuation import usd_rates, with_nav_lines
 from fundlens.schema import MONEY_SUM, RATE
 from pyspark.sql.types import DecimalType
@@ -153,8 +153,10 @@ WITH d AS ({daily}), j AS (
   FROM d JOIN funds f ON f.fund_id = d.fund_id
   LEFT JOIN fx_rates fx ON fx.from_currency = f.base_currency AND fx.to_currency = 'USD'
                        AND fx.rate_date = d.position_date)
-SELECT *, CAST(ROUND(nav_usd / rate, 2) AS DECIMAL(30,2)) AS nav_base FROM j
-""".format(daily=_DAILY_BODY)
+SELECT *, {nav_base_sql} AS nav_base FROM j
+""".format(
+    daily=_DAILY_BODY, nav_base_sql=divide_round_sql("nav_usd", 2, "rate", 8, 2, "DECIMAL(30,2)")
+)
 
 
 # Sub-groups per fund and day in the first ranking pass of top_holdings_per_fund.

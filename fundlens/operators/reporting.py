@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from fundlens.functions.common import (
     BROADCAST_KEY_LIMIT, bounded_broadcast, bounded_broadcasts, clock as business_clock, normalized,
 )
-from fundlens.functions.decimals import divide_round
+from fundlens.functions.decimals import divide_round, divide_round_sql
+from fundlens.operators.portfolio import FUND_NAV_DAILY_SQL
 from fundlens.operators.valuation import NAV_LINES_SQL, usd_rates
 from fundlens.schema import MONEY, MONEY_SUM, RATE
 
@@ -300,10 +301,59 @@ j AS (SELECT l.client_id, l.fund_id, l.ticker, l.preferred_currency, l.nav_usd,
                   AS DECIMAL(18,8)) AS rate
       FROM l LEFT JOIN fx_rates fx ON fx.from_currency = l.preferred_currency
         AND fx.to_currency = 'USD' AND fx.rate_date = DATE '{report_date.isoformat()}')
-SELECT *, CAST(ROUND(nav_usd / rate, 2) AS DECIMAL(20,2)) AS nav_client FROM j
+SELECT *, {divide_round_sql("nav_usd", 2, "rate", 8, 2, "DECIMAL(20,2)")} AS nav_client FROM j
 """
 
 
+def fund_nav_client_currency(
+    daily: DataFrame, subs: DataFrame, clients: DataFrame, funds: DataFrame, fx_rates: DataFrame
+) -> DataFrame:
+    """Each client's funds' daily NAV in the client's preferred currency.
+
+    ``daily`` is ``fund_nav_daily``: fund NAV is totalled once per fund and day, and only then
+    given to every active subscriber of the fund, so the valuation work does not multiply by the
+    number of subscribers. The day's direct rate to USD of the client's currency converts it;
+    there is no fallback rate (USD alone is 1), so a missing rate gives a NULL ``nav_client``.
+    The join of subscriptions with fund days is left to adaptive execution: it broadcasts the
+    fund days when they are small at run time and otherwise splits a widely held fund's
+    partition between tasks.
+    """
+    act = _active_with_client(subs, clients, funds).select("client_id", "fund_id", "preferred_currency")
+    fx = bounded_broadcast(usd_rates(fx_rates))
+    j = act.join(daily.select("fund_id", "position_date", "nav_usd"), "fund_id").join(
+        fx,
+        (F.col("preferred_currency") == fx.rate_currency) & (F.col("position_date") == fx.rate_date),
+        "left",
+    )
+    rate = F.coalesce(
+        F.col("fx_rate"), F.when(F.col("preferred_currency") == "USD", F.lit(1).cast(RATE))
+    ).cast(RATE)
+    return j.select(
+        "client_id", "fund_id", "position_date", "preferred_currency", "nav_usd", rate.alias("rate"),
+        divide_round(F.col("nav_usd"), 2, rate, 8, 2, MONEY_SUM).alias("nav_client"),
+    )
+
+
+FUND_NAV_CLIENT_CURRENCY_SQL = """
+WITH d AS ({daily}),
+act AS (SELECT s.client_id, s.fund_id FROM client_fund_subscriptions s
+        WHERE s.is_active = 1
+          AND s.client_id IN (SELECT client_id FROM client_accounts WHERE client_id IS NOT NULL)
+          AND s.fund_id IN (SELECT fund_id FROM funds WHERE fund_id IS NOT NULL)),
+j AS (SELECT a.client_id, a.fund_id, d.position_date, c.preferred_currency, d.nav_usd,
+             CAST(COALESCE(fx.rate, CASE WHEN c.preferred_currency = 'USD' THEN 1 END)
+                  AS DECIMAL(18,8)) AS rate
+      FROM act a JOIN client_accounts c ON c.client_id = a.client_id
+      JOIN d ON d.fund_id = a.fund_id
+      LEFT JOIN fx_rates fx ON fx.from_currency = c.preferred_currency AND fx.to_currency = 'USD'
+                           AND fx.rate_date = d.position_date)
+SELECT *, {nav_client_sql} AS nav_client FROM j
+""".format(
+    daily=FUND_NAV_DAILY_SQL,
+    nav_client_sql=divide_round_sql("nav_usd", 2, "rate", 8, 2, "DECIMAL(30,2)"),
+)
+
+
 def stale_subscription_flags(subs: DataFrame, clients: DataFrame, funds: DataFrame) -> DataFrame:
     """Active subscriptions that still produce runs though ended or on an inactive party."""
     c, f = bounded_broadcasts(

@@ -264,3 +264,31 @@ def test_views_name_the_tables_and_the_valuation(spark):
     assert "v_daily_nav" in register_views(spark, tables)
     (row,) = spark.sql("SELECT fund_code, nav_usd FROM v_daily_nav").collect()
     assert (row.fund_code, row.nav_usd) == ("F1", D("6.00"))
+
+
+def test_quotient_rounding_agrees_in_spark_and_sql(spark):
+    import duckdb
+
+    from fundlens.functions.decimals import divide_round, divide_round_sql
+    from fundlens.schema import MONEY_SUM, RATE
+
+    pairs = [
+        (D("882176399.75"), D("0.00692841")),  # exact quotient ends in ...94.4999, just below a half
+        (D("-882176399.75"), D("0.00692841")),
+        (D("0.01"), D("2")),
+        (D("-0.03"), D("2")),
+        (D("5.00"), D("0")),
+        (None, D("1")),
+    ]
+    df = spark.createDataFrame(pairs, f"nav_usd {MONEY_SUM.simpleString()}, rate {RATE.simpleString()}")
+    got = [r[0] for r in df.select(
+        divide_round(F.col("nav_usd"), 2, F.col("rate"), 8, 2, MONEY_SUM)).collect()]
+    rows = ", ".join(
+        f"(CAST({'NULL' if n is None else n} AS DECIMAL(30,2)), CAST({r} AS DECIMAL(18,8)))"
+        for n, r in pairs
+    )
+    expr = divide_round_sql("nav_usd", 2, "rate", 8, 2, "DECIMAL(30,2)")
+    want = [r[0] for r in duckdb.sql(
+        f"SELECT {expr} FROM (VALUES {rows}) t(nav_usd, rate)").fetchall()]
+    assert got == want == [D("127327395426.94"), D("-127327395426.94"), D("0.01"), D("-0.02"),
+                           None, None]
