@@ -6,8 +6,9 @@ Sums of ``nav_usd`` are exact decimals; weights and returns are doubles.
 
 Skew: one fund can hold a large share of all lines. Every aggregation here is a ``groupBy`` with
 map-side partial aggregation, so a hot fund is reduced inside each task before the shuffle. The
-ranking of holdings (``top_holdings_per_fund``) is split into salted sub-groups first, so that no
-single task sorts all lines of the largest fund on one day.
+ranking of holdings (``top_holdings_per_fund``) is reduced the same way: each task keeps only the
+k best lines of every fund-day before the shuffle, so no task sorts all lines of the largest fund
+on one day.
 """
 
 from __future__ import annotations
@@ -159,25 +160,16 @@ SELECT *, {nav_base_sql} AS nav_base FROM j
 )
 
 
-# Sub-groups per fund and day in the first ranking pass of top_holdings_per_fund.
-RANK_SALT_BUCKETS = 32
-
-
 def top_holdings_per_fund(lines: DataFrame, k: int = 10) -> DataFrame:
     """Each fund's k largest lines by nav_usd per day (ties: ticker, then instrument_id).
 
-    Two passes: the k best lines of each salted sub-group, then the k best of those candidates,
-    which gives the same ranking as one pass while no task holds a whole hot group.
+    A row number over the fund-day, filtered to ``<= k``: Catalyst plans this as a partial group
+    limit in every map task (the k best lines of each fund-day seen by the task), one shuffle on
+    (fund, day), then the final ranking. A hot fund-day therefore reaches its reducer as at most
+    k lines per map task, never as all of its lines.
     """
     order = [F.col("nav_usd").desc(), F.col("ticker").asc(), F.col("instrument_id").asc()]
-    valued = lines.where(F.col("nav_usd").isNotNull()).select(
-        "fund_id", "position_date", "instrument_id", "ticker", "nav_usd",
-        (F.abs(F.xxhash64("position_id", "instrument_id")) % RANK_SALT_BUCKETS).alias("salt"),
-    )
-    first = valued.withColumn(
-        "r", F.row_number().over(Window.partitionBy("fund_id", "position_date", "salt").orderBy(*order))
-    ).where(F.col("r") <= k)
-    ranked = first.withColumn(
+    ranked = lines.where(F.col("nav_usd").isNotNull()).withColumn(
         "holding_rank",
         F.row_number().over(Window.partitionBy("fund_id", "position_date").orderBy(*order)),
     ).where(F.col("holding_rank") <= k)

@@ -57,3 +57,11 @@ def test_nav_scan_reads_only_needed_columns(spark, root):
     text = plan_text(jobs.daily_nav(spark, root))
     assert "ReadSchema: struct<fund_id:bigint,instrument_id:bigint,position_date:date,quantity" in text
     assert "loaded_at" not in text
+
+
+def test_top_holdings_limit_each_group_before_the_shuffle(spark, root):
+    text = plan_text(jobs.top_holdings_per_fund(spark, root))
+    physical = text.split("\n\n")[0]
+    assert physical.count("WindowGroupLimit") == 2
+    assert physical.count("Exchange") - physical.count("BroadcastExchange") == 1
+    assert "row_number(), 10, Partial" in text and "row_number(), 10, Final" in text
