@@ -125,6 +125,14 @@ def fund_month_end_nav(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.fund_month_end_nav(_daily(spark, root))
 
 
+def fund_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.fund_concentration(_lines(spark, root))
+
+
+def fund_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.fund_drawdown(_daily(spark, root))
+
+
 def fund_nav_base_currency(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root, ["funds", "fx_rates"])
     return portfolio.fund_nav_base_currency(_daily(spark, root), t["funds"], t["fx_rates"])

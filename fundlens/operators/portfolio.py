@@ -123,6 +123,69 @@ FROM d GROUP BY ALL
 """.format(daily=_DAILY_BODY)
 
 
+def fund_concentration(lines: DataFrame) -> DataFrame:
+    """How concentrated each fund is per day, from the weights of its valued lines.
+
+    ``hhi`` is the Herfindahl index, the sum of squared line weights: sum(nav^2) / (sum nav)^2,
+    1 for a single line and 1/n for n equal lines. ``largest_weight`` is the largest line over
+    the fund's total. Both are NULL when the total is 0. One ``groupBy`` of sums and a max, so a
+    hot fund is reduced inside each task before the shuffle.
+    """
+    nav = F.col("nav_usd").cast("double")
+    agg = lines.where(F.col("nav_usd").isNotNull()).groupBy("fund_id", "position_date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("nav_usd").cast(MONEY_SUM).alias("nav_usd"),
+        F.sum(nav * nav).alias("_squares"),
+        F.max("nav_usd").alias("_largest"),
+    )
+    total = F.col("nav_usd").cast("double")
+    return agg.select(
+        "fund_id", "position_date", "lines", "nav_usd",
+        _ratio(F.col("_squares"), total * total).alias("hhi"),
+        _ratio(F.col("_largest"), F.col("nav_usd")).alias("largest_weight"),
+    )
+
+
+FUND_CONCENTRATION_SQL = """
+SELECT fund_id, position_date, count(*) AS lines, CAST(sum(nav_usd) AS DECIMAL(30,2)) AS nav_usd,
+       CASE WHEN sum(nav_usd) <> 0
+            THEN sum(CAST(nav_usd AS DOUBLE) * CAST(nav_usd AS DOUBLE))
+                 / (CAST(sum(nav_usd) AS DOUBLE) * CAST(sum(nav_usd) AS DOUBLE)) END AS hhi,
+       CASE WHEN sum(nav_usd) <> 0
+            THEN CAST(max(nav_usd) AS DOUBLE) / CAST(sum(nav_usd) AS DOUBLE) END AS largest_weight
+FROM nav_lines WHERE nav_usd IS NOT NULL
+GROUP BY fund_id, position_date
+"""
+
+
+def fund_drawdown(daily: DataFrame) -> DataFrame:
+    """Each fund's NAV per day against its highest NAV so far: the drawdown from that peak.
+
+    ``drawdown`` is nav / peak - 1 (0 at a new peak, negative below it; NULL when the peak is 0).
+    The window runs over one fund's days (from ``fund_nav_daily``), so its size is the length of
+    the history, whatever the number of holdings.
+    """
+    w = Window.partitionBy("fund_id").orderBy("position_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    peaks = daily.select(
+        "fund_id", "position_date", "nav_usd", F.max("nav_usd").over(w).alias("peak_nav_usd")
+    )
+    return peaks.withColumn("drawdown", _ratio(F.col("nav_usd"), F.col("peak_nav_usd")) - 1)
+
+
+FUND_DRAWDOWN_SQL = """
+WITH d AS ({daily}), p AS (
+  SELECT fund_id, position_date, nav_usd,
+         max(nav_usd) OVER (PARTITION BY fund_id ORDER BY position_date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_nav_usd
+  FROM d)
+SELECT *, CASE WHEN peak_nav_usd <> 0
+               THEN CAST(nav_usd AS DOUBLE) / CAST(peak_nav_usd AS DOUBLE) - 1 END AS drawdown
+FROM p
+""".format(daily=_DAILY_BODY)
+
+
 def fund_nav_base_currency(daily: DataFrame, funds: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each fund's daily NAV also in its base currency, through the day's direct rate to USD.
 
@@ -268,6 +331,8 @@ FUND_ASSET_ALLOCATION_SQL = with_nav_lines(FUND_ASSET_ALLOCATION_SQL)
 FUND_CURRENCY_EXPOSURE_SQL = with_nav_lines(FUND_CURRENCY_EXPOSURE_SQL)
 FUND_NAV_RETURNS_SQL = with_nav_lines(FUND_NAV_RETURNS_SQL)
 FUND_MONTH_END_NAV_SQL = with_nav_lines(FUND_MONTH_END_NAV_SQL)
+FUND_CONCENTRATION_SQL = with_nav_lines(FUND_CONCENTRATION_SQL)
+FUND_DRAWDOWN_SQL = with_nav_lines(FUND_DRAWDOWN_SQL)
 FUND_NAV_BASE_CURRENCY_SQL = with_nav_lines(FUND_NAV_BASE_CURRENCY_SQL)
 TOP_HOLDINGS_PER_FUND_SQL = with_nav_lines(TOP_HOLDINGS_PER_FUND_SQL)
 NAV_FX_FALLBACK_LINES_SQL = with_nav_lines(NAV_FX_FALLBACK_LINES_SQL)

@@ -292,3 +292,22 @@ def test_quotient_rounding_agrees_in_spark_and_sql(spark):
         f"SELECT {expr} FROM (VALUES {rows}) t(nav_usd, rate)").fetchall()]
     assert got == want == [D("127327395426.94"), D("-127327395426.94"), D("0.01"), D("-0.02"),
                            None, None]
+
+
+def test_concentration_and_drawdown_laws(spark):
+    day2 = DAY + dt.timedelta(1)
+    lines = spark.createDataFrame(
+        [(1, DAY, D("50.00")), (1, DAY, D("50.00")), (2, DAY, D("7.00")),
+         (3, DAY, D("5.00")), (3, DAY, D("-5.00")), (4, DAY, None)],
+        "fund_id bigint, position_date date, nav_usd decimal(20,2)",
+    )
+    got = {r.fund_id: (r.lines, r.hhi, r.largest_weight)
+           for r in portfolio.fund_concentration(lines).collect()}
+    assert got == {1: (2, 0.5, 0.5), 2: (1, 1.0, 1.0), 3: (2, None, None)}
+    daily = spark.createDataFrame(
+        [(1, DAY, D("100.00")), (1, day2, D("80.00")), (1, day2 + dt.timedelta(1), D("120.00"))],
+        "fund_id bigint, position_date date, nav_usd decimal(30,2)",
+    )
+    dd = [(r.peak_nav_usd, round(r.drawdown, 9)) for r in
+          portfolio.fund_drawdown(daily).orderBy("position_date").collect()]
+    assert dd == [(D("100.00"), 0.0), (D("100.00"), -0.2), (D("120.00"), 0.0)]
