@@ -311,3 +311,36 @@ def test_concentration_and_drawdown_laws(spark):
     dd = [(r.peak_nav_usd, round(r.drawdown, 9)) for r in
           portfolio.fund_drawdown(daily).orderBy("position_date").collect()]
     assert dd == [(D("100.00"), 0.0), (D("100.00"), -0.2), (D("120.00"), 0.0)]
+
+
+def test_asof_price_lookup_matches_brute_force(spark):
+    from fundlens.operators import market
+
+    t0 = dt.datetime(2024, 3, 1, 6)
+    days = [DAY + dt.timedelta(n) for n in range(12)]
+    prices = [
+        (1, 10, days[0], D("1"), "USD", None, t0),
+        (2, 10, days[0], D("2"), "USD", None, t0 + dt.timedelta(hours=1)),  # restated later
+        (3, 10, days[3], D("3"), "USD", None, t0),
+        (4, 10, days[11], D("4"), "USD", None, t0),  # after every position below but one
+        (5, 11, days[0], D("5"), "USD", None, t0),
+        (6, 11, days[0], D("6"), "USD", None, t0),  # same load time: the higher id wins
+    ]
+    positions = [
+        (1, 1, 10, days[0], D("1"), None), (2, 1, 10, days[2], D("1"), None),
+        (3, 1, 10, days[8], D("1"), None), (4, 1, 10, days[9], D("1"), None),
+        (5, 1, 11, days[5], D("1"), None), (6, 1, 11, days[6], D("1"), None),
+        (7, 1, None, days[1], D("1"), None), (8, 1, 10, days[11], D("1"), None),
+        (8, 1, 10, days[11], D("1"), None),
+    ]
+    got = {tuple(r) for r in market.asof_price_lookup(
+        table(spark, "positions", positions), table(spark, "prices", prices), 5).collect()}
+    want = set()
+    for pid, _, inst, day, _, _ in positions:
+        cands = [(pd, ld, prid, cp) for prid, i, pd, cp, _, _, ld in prices
+                 if i == inst and inst is not None and 0 <= (day - pd).days <= 5]
+        b = max(cands) if cands else None
+        want.add((pid, inst, day, b and b[0], b and b[3], b and (day - b[0]).days))
+    assert got == want
+    assert (3, 10, days[8], days[3], D("3.000000"), 5) in got
+    assert (4, 10, days[9], None, None, None) in got
