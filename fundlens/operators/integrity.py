@@ -234,12 +234,17 @@ def assign_ids(
     per partition) meet in one place, so no partition ever holds more than its share. Rows that
     are equal in every ordering column are interchangeable, and the ids do not depend on the
     number of input files or partitions. ``start`` defaults to one above the largest ``id_col``.
+    A hash of the whole row closes the order, so rows that tie on ``order`` but differ elsewhere
+    are ordered the same way on every run, and a value of ``order`` held by many rows is split
+    between range partitions instead of filling one.
     """
     if start is None:
         start = df.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()
     elif isinstance(start, int):
         start = F.lit(start)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ordered = df.orderBy(
+        *[F.col(c).asc_nulls_first() for c in order], F.xxhash64(*df.columns).asc()
+    )
     placed = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

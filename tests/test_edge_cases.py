@@ -344,3 +344,13 @@ def test_asof_price_lookup_matches_brute_force(spark):
     assert got == want
     assert (3, 10, days[8], days[3], D("3.000000"), 5) in got
     assert (4, 10, days[9], None, None, None) in got
+
+
+def test_ids_on_a_hot_order_value_are_consecutive_and_repeatable(spark):
+    rows = spark.range(2000).select(F.lit(7).alias("k"), F.col("id").alias("v"))
+    runs = []
+    for parts in (3, 5):
+        ids = integrity.assign_ids(rows.repartition(parts), ["k"], "new_id", start=1)
+        runs.append({r.v: r.new_id for r in ids.collect()})
+    assert runs[0] == runs[1]
+    assert sorted(runs[0].values()) == list(range(1, 2001))
