@@ -6,6 +6,7 @@ effect in what it returns. ``run`` applies them in order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,8 +42,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the shard they belong to, in the mixed order within a shard."""
-    place = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
+    """All documents with the shard they belong to; mix_file and mix_row give their mixed order."""
+    try:
+        place = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
+    except AnalysisException:  # not read from files: there is no stored order to keep
+        place = docs.withColumn("mix_file", F.lit("")).withColumn("mix_row", F.monotonically_increasing_id())
     return assign_shards(place)
 
 
