@@ -26,8 +26,8 @@ BANDS, BAND_ROWS = 24, 5
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.001, 20.0
 TOP = 65535
-# Centres that the members of a band bucket are compared with.
-CENTRES = 4
+# Centres that the members of a band bucket are compared with, in the first and the second round.
+CENTRES = (1, 8)
 # The estimate may be this much below the threshold: five standard errors of REGISTERS registers.
 MARGIN = 0.16
 
@@ -105,23 +105,35 @@ def _prints(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return with_text_columns(docs, text, added, compute, keep=[key])
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """(a, b): sets that share a band, each with the most central sets of its buckets.
+def _buckets(sets: DataFrame) -> DataFrame:
+    """(set_id, band, weight) of the bands that several sets share.
 
-    A set is central if it shares its bands with many others, like the original among its edited
-    copies. The pairs of a bucket grow with its size, not with its square.
+    A set weighs the more, the more others it shares its bands with, like the original among its
+    edited copies.
     """
     rows = sets.select("set_id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").count().where("count > 1")
-    rows = rows.join(shared, "band")
+    rows = rows.join(rows.groupBy("band").count().where("count > 1"), "band")
     weight = rows.groupBy("set_id").agg(F.sum("count").alias("weight"))
-    rows = rows.select("set_id", "band").join(weight, "set_id").checkpoint()
-    part = F.pmod(F.xxhash64("set_id", "band"), F.lit(CENTRES))
-    top = rows.groupBy("band", part.alias("part")).agg(F.max("weight").alias("weight"))
-    centres = rows.withColumn("part", part).join(top, ["band", "part", "weight"]).groupBy(
+    return rows.select("set_id", "band").join(weight, "set_id")
+
+
+def _candidates(buckets: DataFrame, centres: int, groups: DataFrame | None) -> DataFrame:
+    """(a, b): each set with the heaviest sets of its buckets, unless ``groups`` has joined them.
+
+    A bucket is split by hash into ``centres`` parts and the heaviest set of each is a centre, so
+    its pairs grow with its size, not with its square.
+    """
+    part = F.pmod(F.xxhash64("set_id", "band"), F.lit(centres))
+    top = buckets.groupBy("band", part.alias("part")).agg(F.max("weight").alias("weight"))
+    heaviest = buckets.withColumn("part", part).join(top, ["band", "part", "weight"]).groupBy(
         "band", "part").agg(F.min("set_id").alias("b")).drop("part")
-    pairs = rows.select(F.col("set_id").alias("a"), "band").join(centres, "band").where("a <> b")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = buckets.select(F.col("set_id").alias("a"), "band").join(heaviest, "band").where("a <> b")
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    if groups is None:
+        return pairs
+    of = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
+    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
+    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,9 +189,13 @@ def near_duplicates(
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("registers").alias("registers")).checkpoint()
-    likely = _likely(_candidates(sets), sets, percent).checkpoint()
-    links = _confirmed(likely, docs, sets, key, text, words, percent)
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    buckets, links, groups = _buckets(sets).checkpoint(), None, None
+    for centres in CENTRES:
+        likely = _likely(_candidates(buckets, centres, groups), sets, percent).checkpoint()
+        found = _confirmed(likely, docs, sets, key, text, words, percent).checkpoint()
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links).checkpoint()
+    groups = groups.withColumnRenamed("node", "set_id")
     least = groups.join(sets.select("set_id", "holder"), "set_id").groupBy("component").agg(
         F.min("holder").alias("component_id"))
     groups = groups.join(least, "component").select("set_id", "component_id")
