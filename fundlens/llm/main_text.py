@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.rows import pieces, with_text_columns
 
-# Pages that train the weights, chosen by hash; a documented bound.
+# Different pages that train the weights, chosen by hash; a documented bound.
 LABELLED_PAGES = 2000
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<!\[CDATA\[.*?\]\]>"
@@ -132,8 +132,9 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     character references are decoded. A page without words, an empty page and a null one have the
     text ''. Existing columns of these names are replaced.
     """
-    sample = pages.select(F.col(column).alias("html")).orderBy(F.xxhash64(column), column).limit(LABELLED_PAGES)
-    weights = _learned(sample)
+    order = F.xxhash64(column)
+    last = pages.select(order.alias("h")).distinct().orderBy("h").limit(LABELLED_PAGES).agg(F.max("h")).first()[0]
+    weights = _learned(pages.where(order <= F.lit(last)).select(F.col(column).alias("html")))
 
     def compute(texts: list[bytes]) -> dict[str, object]:
         found = [main_text(t.decode(), weights) for t in texts]

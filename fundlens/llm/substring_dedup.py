@@ -89,7 +89,8 @@ def repeated_passages(
 
     Returns the key, ``start`` and ``n_bytes`` (UTF-8 bytes), ``copied_from`` (the smallest key
     that holds each part, without repeats) and ``copy``: false in the first document, whose text
-    stays, true in the later ones. Repeats within one document are no copies. Null or empty texts
+    stays, true in the later ones. Repeats within one document are no copies, and one word repeated on
+    and on, where no place differs from the next, may be cut in another way in each document. Null or empty texts
     and rows without a key have no passages; rows that repeat a key count as one document.
     """
     spark = docs.sparkSession
