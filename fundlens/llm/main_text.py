@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import pieces, with_text_columns
+from fundlens.llm.rows import map_arrow, pieces, with_text_columns
 
 # Different pages that train the weights, chosen by hash; a documented bound.
 LABELLED_PAGES = 2000
@@ -89,7 +89,7 @@ def _learned(pages: DataFrame) -> dict[str, float]:
             pa.array(names, pa.string()), pa.array([seen[1][n] for n in names], pa.int64()),
             pa.array([seen[0][n] for n in names], pa.int64())], names=["name", "inside", "outside"])
 
-    counts = pages.mapInArrow(run, "name string, inside bigint, outside bigint").groupBy("name").agg(
+    counts = map_arrow(pages, run, "name string, inside bigint, outside bigint").groupBy("name").agg(
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     top = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "name").limit(1000)
     weight = {r["name"]: float(np.log((r["inside"] + 1) / (r["outside"] + 1))) for r in top.collect()}

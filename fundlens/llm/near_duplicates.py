@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast
 from fundlens.llm.components import connected_components
-from fundlens.llm.rows import with_text_columns
+from fundlens.llm.rows import map_arrow, with_text_columns
 from fundlens.session import ensure_checkpoint_dir
 
 BANDS, BAND_ROWS = 24, 5
@@ -150,7 +150,7 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             good = pa.array(similarity(*k, *n) >= percent / 100 - MARGIN)
             yield pa.RecordBatch.from_arrays([c["a"].filter(good), c["b"].filter(good)], names=["a", "b"])
 
-    return both.mapInArrow(run, "a bigint, b bigint")
+    return map_arrow(both, run, "a bigint, b bigint")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
@@ -47,6 +48,17 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
         yield batch.slice(start), part
 
 
+def map_arrow(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` whose Python workers find this package where the driver found it.
+
+    On a cluster, install the package or pass it with ``--py-files``.
+    """
+    env, here = df.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
+    if here not in env.get("PYTHONPATH", "").split(os.pathsep):
+        env["PYTHONPATH"] = os.pathsep.join(x for x in (here, env.get("PYTHONPATH")) if x)
+    return df.mapInArrow(run, schema)
+
+
 def with_text_columns(
     df: DataFrame,
     column: str,
@@ -75,4 +87,4 @@ def with_text_columns(
                     names=[*kept, *added],
                 )
 
-    return df.select(*[df[c] for c in kept], df[column].alias(inner)).mapInArrow(run, fields)
+    return map_arrow(df.select(*[df[c] for c in kept], df[column].alias(inner)), run, fields)

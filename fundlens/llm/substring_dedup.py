@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.llm.rows import pieces, with_text_columns
+from fundlens.llm.rows import map_arrow, pieces, with_text_columns
 from fundlens.session import fresh_dir
 
 # One in so many bytes may be cut behind, unless another such byte is among the MIN_CHUNK before it:
@@ -78,8 +78,8 @@ def chunk_table(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     names=[key, "start", "n_bytes", "digest"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, F.col(text).alias("_text")).where(f"`{key}` IS NOT NULL").mapInArrow(
-        run, f"`{key}` {kind}, start bigint, n_bytes bigint, digest bigint")
+    rows = docs.select(key, F.col(text).alias("_text")).where(f"`{key}` IS NOT NULL")
+    return map_arrow(rows, run, f"`{key}` {kind}, start bigint, n_bytes bigint, digest bigint")
 
 
 def repeated_passages(
@@ -106,9 +106,10 @@ def repeated_passages(
     order = Window.partitionBy(key, "copy").orderBy("start")
     gap = F.coalesce(F.lag(F.col("start") + F.col("n_bytes")).over(order) != F.col("start"), F.lit(True))
     runs = shared.withColumn("run", F.sum(gap.cast("int")).over(order))
+    source = F.collect_set(F.when(F.col("n_bytes") >= TELLING, F.col("first")))
     return runs.groupBy(key, "copy", "run").agg(
         F.min("start").alias("start"), F.sum("n_bytes").alias("n_bytes"),
-        F.array_sort(F.collect_set("first")).alias("copied_from"),
+        F.array_sort(F.when(F.size(source) > 0, source).otherwise(F.collect_set("first"))).alias("copied_from"),
     ).where(F.col("n_bytes") >= min_bytes).select(key, "start", "n_bytes", "copied_from", "copy")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundlens.llm.near_duplicates import shingle_set
 from fundlens.llm.quality import labelled
-from fundlens.llm.rows import pieces, with_text_columns
+from fundlens.llm.rows import map_arrow, pieces, with_text_columns
 
 WINDOW_WORDS = 16
 # Labelled texts of each class that train; a documented bound.
@@ -51,7 +51,7 @@ def _wording(texts: DataFrame) -> list[tuple[bytes, int, int]]:
             pa.array(seen, pa.binary()), pa.array([held[1][w] for w in seen], pa.int64()),
             pa.array([held[0][w] for w in seen], pa.int64())], names=["wording", "toxic", "ordinary"])
 
-    counts = texts.mapInArrow(run, "wording binary, toxic bigint, ordinary bigint")
+    counts = map_arrow(texts, run, "wording binary, toxic bigint, ordinary bigint")
     counts = counts.groupBy("wording").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     top = lambda c: counts.orderBy(F.desc(c), "wording").limit(20 * (ORDINARY_WORDS + TOXIC_WORDS))
     both = top(F.col("ordinary")).unionByName(top(F.col("toxic") - F.col("ordinary"))).distinct()
