@@ -52,13 +52,13 @@ def labels_overlapping(lo: dt.date, hi: dt.date) -> list[str]:
 def bounded_broadcasts(*frames: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
     """Broadcast each frame that holds at most ``max_rows`` rows; the others are returned as they are.
 
-    All frames are checked in one Spark job that reads at most ``max_rows + 1`` rows of each.
+    All frames are counted in one Spark job, partition by partition.
     Above the limit a frame joins by shuffle (adaptive execution may still broadcast it when its
     measured size turns out small).
     """
     probe = None
     for n, df in enumerate(frames):
-        part = df.limit(max_rows + 1).select(F.lit(n).alias("_frame"))
+        part = df.select(F.lit(n).alias("_frame"))
         probe = part if probe is None else probe.unionAll(part)
     sizes = {r["_frame"]: r["count"] for r in probe.groupBy("_frame").count().collect()}
     return [F.broadcast(df) if sizes.get(n, 0) <= max_rows else df for n, df in enumerate(frames)]

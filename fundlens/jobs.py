@@ -29,6 +29,7 @@ from fundlens.schema import TABLES
 from fundlens.session import ensure_checkpoint_dir, fresh_dir
 from fundlens.sources import storage
 from fundlens.sources.tables import read_table, read_tables, table_path
+from fundlens.sources.views import register_views
 from fundlens.streaming import feeds
 
 # Reporting calendar of the scheduled runs: the last business date of the feeds, the clock of
@@ -97,11 +98,12 @@ def daily_nav_publish(spark: SparkSession, root: str) -> DataFrame:
     return loads.publish_daily_nav(_lines(spark, root), fresh_dir(spark, "daily_nav"))
 
 
-def nav_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_dir(spark, "nav_refresh")
+def nav_incremental_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Refresh the NAV store; with a ``store`` folder, from where its last refresh ended."""
+    work = store or fresh_dir(spark, "nav_refresh")
     return loads.nav_incremental_refresh(
         spark, _t(spark, root, NAV_TABLES), f"{work}/daily_nav", f"{work}/state",
-        REFRESH_CHECKPOINT,
+        None if store else REFRESH_CHECKPOINT,
     )
 
 
@@ -221,7 +223,7 @@ def price_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "prices")
     storage.merge_latest(feed, path, feeds.PRICE_KEYS, feeds.PRICE_ORDER,
                          storage.month_of("price_date"))
-    return storage.read_store(spark, path, TABLES["prices"].schema)
+    return storage.read_store(spark, path, TABLES["prices"].schema, feeds.PRICE_KEYS, feeds.PRICE_ORDER)
 
 
 def positions_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +232,7 @@ def positions_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "positions").where(F.col("instrument_id").isNotNull())
     storage.merge_latest(feed, path, feeds.POSITION_KEYS, feeds.POSITION_ORDER,
                          storage.month_of("position_date"))
-    return storage.read_store(spark, path, TABLES["positions"].schema)
+    return storage.read_store(spark, path, TABLES["positions"].schema, feeds.POSITION_KEYS, feeds.POSITION_ORDER)
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -251,21 +253,28 @@ def report_run_fanout(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def report_run_restart(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.report_run_restart(
-        report_run_fanout(spark, root), read_table(spark, root, "report_runs")
-    )
+def _stored_with(spark: SparkSession, root: str, name: str, path: str) -> DataFrame:
+    """A raw table together with the rows that earlier runs appended at ``path``."""
+    raw, added = read_table(spark, root, name), storage.read_if_present(spark, path, TABLES[name].schema)
+    return raw if added is None else raw.unionByName(added)
 
 
-def report_run_append(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    t = _t(spark, root, _SUB_TABLES)
-    log = f"{fresh_dir(spark, 'run_log')}/report_runs"
-    read_table(spark, root, "report_runs").write.parquet(log)
-    fanout = reporting.report_run_fanout(
-        t["client_fund_subscriptions"], t["client_accounts"], t["funds"], NOW
+def report_run_restart(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the runs that are still missing; a second run on the same ``store`` adds nothing."""
+    path = f"{store or fresh_dir(spark, 'run_log')}/report_runs"
+    log, t = _stored_with(spark, root, "report_runs", path), _t(spark, root, _SUB_TABLES)
+    missing = reporting.report_run_restart(report_run_fanout(spark, root), log)
+    added = loads.report_run_append(missing, log, path, t["client_accounts"], t["funds"], NOW)
+    return added.select(*missing.columns)
+
+
+def report_run_append(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append last night's runs; a lasting ``store`` folder keeps those of earlier calls."""
+    path = f"{store or fresh_dir(spark, 'run_log')}/report_runs"
+    log, t = _stored_with(spark, root, "report_runs", path), _t(spark, root, _SUB_TABLES)
+    return loads.report_run_append(
+        report_run_fanout(spark, root), log, path, t["client_accounts"], t["funds"], NOW
     )
-    return loads.report_run_append(spark, fanout, log, t["client_accounts"], t["funds"], NOW)
 
 
 def report_run_status_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -383,11 +392,11 @@ SEED_CLIENTS = [
 ]
 
 
-def values_load(spark: SparkSession, root: str) -> DataFrame:
+def values_load(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append the seed clients; a lasting ``store`` folder keeps those of earlier calls."""
     ensure_checkpoint_dir(spark)
-    store = fresh_dir(spark, "client_store")
-    clients = read_table(spark, root, "client_accounts")
-    storage.write_table(clients, store, "client_accounts")
+    store = store or fresh_dir(spark, "client_store")
+    clients = _stored_with(spark, root, "client_accounts", storage.stored_path(store, "client_accounts"))
     return loads.values_load(spark, clients, SEED_CLIENTS, store, NOW)
 
 
@@ -509,6 +518,12 @@ def client_active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nav_view_day(spark: SparkSession, root: str) -> DataFrame:
+    """The valued lines of the last business date, asked of the view ``v_daily_nav`` in SQL."""
+    register_views(spark, _t(spark, root, NAV_TABLES))
+    return spark.sql(f"SELECT * FROM v_daily_nav WHERE position_date = DATE '{AS_OF}'")
+
+
 def bronze_landing(spark: SparkSession, root: str) -> DataFrame:
     return storage.land(spark, root, fresh_dir(spark, "bronze"))
 
@@ -523,22 +538,22 @@ def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.partition_row_counts(t["positions"], t["prices"])
 
 
-# Streaming ------------------------------------------------------------------------------------
+# Streaming: with a lasting ``store`` folder, a call resumes where the last one ended -------------
 
 def _feed(root: str, name: str) -> str:
     """A stream source over a raw table: a glob that matches its file or its folder of files."""
     return f"{table_path(root, name)}*"
 
 
-def price_stream_latest(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_dir(spark, "price_stream")
+def price_stream_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    work = store or fresh_dir(spark, "price_stream")
     return feeds.price_stream_latest(
         spark, _feed(root, "prices"), f"{work}/prices", f"{work}/_checkpoint"
     )
 
 
-def nav_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_dir(spark, "nav_stream")
+def nav_stream_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    work = store or fresh_dir(spark, "nav_stream")
     t = _t(spark, root, ["funds", "instruments", "fx_rates"])
     return feeds.nav_stream_refresh(
         spark, _feed(root, "positions"), _feed(root, "prices"), t["funds"],
@@ -546,15 +561,15 @@ def nav_stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def late_price_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_dir(spark, "late_prices")
+def late_price_window_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    work = store or fresh_dir(spark, "late_prices")
     return feeds.late_price_window_counts(
         spark, _feed(root, "prices"), f"{work}/counts", f"{work}/_checkpoint"
     )
 
 
-def report_run_stream_status(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_dir(spark, "run_status")
+def report_run_stream_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    work = store or fresh_dir(spark, "run_status")
     return feeds.report_run_stream_status(
         spark, _feed(root, "report_runs"), f"{work}/counts", f"{work}/_checkpoint"
     )

@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType
 
 from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast, ts_literal
 from fundlens.schema import FLAG_RANGE, NOW, TABLES, TableSpec
+from fundlens.session import ensure_checkpoint_dir
 
 RULE_NOT_NULL = "not_null"
 RULE_UNIQUE = "unique"
@@ -238,6 +239,7 @@ def assign_ids(
     are ordered the same way on every run, and a value of ``order`` held by many rows is split
     between range partitions instead of filling one.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     if start is None:
         start = df.agg(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()
     elif isinstance(start, int):
@@ -250,7 +252,7 @@ def assign_ids(
         F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
         .alias("_idx"),
-    )
+    ).checkpoint()  # counts and ids must see the same partitions, whatever plan this ends up in
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.common import bounded_broadcasts, normalized
 from fundlens.functions.decimals import divide_round, divide_round_sql
-from fundlens.operators.valuation import usd_rates, with_nav_lines
+from fundlens.operators.valuation import usd_rates
 from fundlens.schema import MONEY_SUM, RATE
 from pyspark.sql.types import DecimalType
 
@@ -30,9 +30,13 @@ def _ratio(num, den):
 
 def fund_nav_daily(lines: DataFrame) -> DataFrame:
     """USD net asset value per fund and day: line count and exact sum of nav_usd."""
-    return lines.groupBy("fund_id", "position_date").agg(
+    # Text has no hash aggregate for its maximum, so the lines are first summed by code.
+    by_code = lines.groupBy("fund_id", "position_date", "fund_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("nav_usd").alias("nav_usd")
+    )
+    return by_code.groupBy("fund_id", "position_date").agg(
         F.max("fund_code").alias("fund_code"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.sum("nav_usd").cast(MONEY_SUM).alias("nav_usd"),
     ).select("fund_id", "fund_code", "position_date", "lines", "nav_usd")
 
@@ -257,7 +261,10 @@ def instrument_holders(positions: DataFrame) -> DataFrame:
 
     Repeated deliveries of one position row (same position_id) count once.
     """
-    once = positions.where(F.col("instrument_id").isNotNull()).dropDuplicates(["position_id"])
+    # One shuffle: copies of a position row share its instrument and day.
+    keys = ["instrument_id", "position_date"]
+    spread = positions.where(F.col("instrument_id").isNotNull()).repartition(*keys)
+    once = spread.dropDuplicates([*keys, "position_id"])
     return once.groupBy("instrument_id", "position_date").agg(
         F.countDistinct("fund_id").alias("funds"),
         F.sum("quantity").cast(DecimalType(30, 6)).alias("quantity"),
@@ -272,10 +279,13 @@ FROM once GROUP BY ALL
 """
 
 
-def approx_distinct_holders(positions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per instrument: a HyperLogLog++ estimate of the distinct funds that held it."""
+def approx_distinct_holders(positions: DataFrame, precision: int = 14) -> DataFrame:
+    """Per instrument: a HyperLogLog estimate of the distinct funds that held it.
+
+    The sketch keeps small sets exactly, so that instruments with a few holders are right too.
+    """
     return positions.where(F.col("instrument_id").isNotNull()).groupBy("instrument_id").agg(
-        F.approx_count_distinct("fund_id", rsd).cast("double").alias("funds_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("fund_id", precision)).cast("double").alias("funds_estimate"),
         F.count(F.lit(1)).alias("position_rows"),
     )
 
@@ -326,13 +336,4 @@ WHERE instrument_id IS NOT NULL AND NOT EXISTS (
                             AND pr.price_date = p.position_date)
 """
 
-FUND_NAV_DAILY_SQL = with_nav_lines(_DAILY_BODY)
-FUND_ASSET_ALLOCATION_SQL = with_nav_lines(FUND_ASSET_ALLOCATION_SQL)
-FUND_CURRENCY_EXPOSURE_SQL = with_nav_lines(FUND_CURRENCY_EXPOSURE_SQL)
-FUND_NAV_RETURNS_SQL = with_nav_lines(FUND_NAV_RETURNS_SQL)
-FUND_MONTH_END_NAV_SQL = with_nav_lines(FUND_MONTH_END_NAV_SQL)
-FUND_CONCENTRATION_SQL = with_nav_lines(FUND_CONCENTRATION_SQL)
-FUND_DRAWDOWN_SQL = with_nav_lines(FUND_DRAWDOWN_SQL)
-FUND_NAV_BASE_CURRENCY_SQL = with_nav_lines(FUND_NAV_BASE_CURRENCY_SQL)
-TOP_HOLDINGS_PER_FUND_SQL = with_nav_lines(TOP_HOLDINGS_PER_FUND_SQL)
-NAV_FX_FALLBACK_LINES_SQL = with_nav_lines(NAV_FX_FALLBACK_LINES_SQL)
+FUND_NAV_DAILY_SQL = _DAILY_BODY

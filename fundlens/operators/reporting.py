@@ -19,7 +19,7 @@ from fundlens.functions.common import (
 )
 from fundlens.functions.decimals import divide_round, divide_round_sql
 from fundlens.operators.portfolio import FUND_NAV_DAILY_SQL
-from fundlens.operators.valuation import NAV_LINES_SQL, usd_rates
+from fundlens.operators.valuation import usd_rates
 from fundlens.schema import MONEY, MONEY_SUM, RATE
 
 FANOUT_COLUMNS = (
@@ -230,8 +230,7 @@ def client_report_lines(
 def client_lines_sql(report_date: dt.date, with_currency: bool = False) -> str:
     extra = ", c.preferred_currency" if with_currency else ""
     return f"""
-WITH nav_lines AS ({NAV_LINES_SQL}),
-act AS (SELECT s.subscription_id, s.client_id, s.fund_id FROM client_fund_subscriptions s
+WITH act AS (SELECT s.subscription_id, s.client_id, s.fund_id FROM client_fund_subscriptions s
         WHERE s.is_active = 1
           AND s.client_id IN (SELECT client_id FROM client_accounts WHERE client_id IS NOT NULL)
           AND s.fund_id IN (SELECT fund_id FROM funds WHERE fund_id IS NOT NULL))
@@ -265,8 +264,7 @@ def client_report_summary(
 
 def client_summary_sql(report_date: dt.date) -> str:
     return f"""
-WITH nav_lines AS ({NAV_LINES_SQL}),
-pf AS (SELECT fund_id, count(*) AS n, sum(nav_usd) AS v FROM nav_lines
+WITH pf AS (SELECT fund_id, count(*) AS n, sum(nav_usd) AS v FROM nav_lines
        WHERE position_date = DATE '{report_date.isoformat()}' GROUP BY fund_id),
 act AS (SELECT s.client_id, s.fund_id FROM client_fund_subscriptions s
         WHERE s.is_active = 1

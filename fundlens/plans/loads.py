@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundlens.functions.common import clock
 from fundlens.operators import integrity, reporting, series, valuation
@@ -190,15 +190,14 @@ def values_load(
 
 
 def report_run_append(
-    spark: SparkSession, fanout: DataFrame, runs_path: str, clients: DataFrame, funds: DataFrame,
+    fanout: DataFrame, log: DataFrame, runs_path: str, clients: DataFrame, funds: DataFrame,
     now: dt.datetime | None = None,
 ) -> DataFrame:
     """Append the fan-out to the stored run log with new run ids and ``created_at = now``.
 
-    Ids start above the largest stored run id. Parents are checked before anything is written;
+    ``log`` is the run log so far; ids start above its largest run id. Parents are checked before anything is written;
     stored runs are never rewritten, and a second run of the job appends its runs again.
     """
-    log = spark.read.schema(TABLES["report_runs"].schema).parquet(runs_path)
     start = log.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).scalar()
     rows = integrity.assign_ids(
         fanout, ["client_id", "fund_id", "run_date"], "run_id", start=start
@@ -222,8 +221,17 @@ def publish_daily_nav(lines: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*NAV_COLUMNS, storage.LABEL)
 
 
-# Upper bound of the days one incremental refresh recomputes (about 27 years of calendar days).
-MAX_REFRESH_DAYS = 10_000
+def _refreshed(spark: SparkSession, store_path: str, part: str, schema: str) -> DataFrame | None:
+    return storage.read_if_present(spark, f"{store_path}/{part}", StructType.fromDDL(f"{schema}, refresh string"))
+
+
+def read_nav_store(spark: SparkSession, store_path: str) -> DataFrame:
+    """The stored NAV lines: of each day, those of the last refresh that took it in."""
+    lines = spark.read.parquet(f"{store_path}/lines")
+    days = _refreshed(spark, store_path, "days", "position_date date")
+    last = days.groupBy("position_date").agg(F.max("refresh").alias("refresh"))
+    kept = lines.withColumn("refresh", F.col("refresh").cast("string"))
+    return kept.join(last, ["position_date", "refresh"], "left_semi").select(*NAV_COLUMNS)
 
 
 def nav_incremental_refresh(
@@ -233,45 +241,33 @@ def nav_incremental_refresh(
     """Recompute the stored NAV lines of the days touched by rows loaded after the checkpoint.
 
     The affected days are the business dates of positions and prices rows with a later
-    ``loaded_at``; the NAV of exactly those days is recomputed over the whole tables and replaces
-    those days in the store (dynamic partition overwrite by day), other days stay. The new
-    checkpoint, the largest ``loaded_at`` seen, is saved to ``state_path``; without an explicit
-    checkpoint the saved one is used, so a restart resumes where the last run ended.
+    ``loaded_at``. The NAV of exactly those days is recomputed over the whole tables and stored as
+    one refresh, with the list of its days: ``read_nav_store`` takes each day from its last
+    refresh, so a day that has no lines any more is empty there. The new checkpoint, the largest
+    ``loaded_at`` seen, is saved last. Without an explicit checkpoint the saved one is used, so a
+    restart resumes where the last run ended; a refresh that stopped half-way is written again.
     """
     ensure_checkpoint_dir(spark)
+    state = storage.read_if_present(spark, state_path, StructType.fromDDL("checkpoint timestamp_ntz"))
     if checkpoint is None:
-        try:
-            checkpoint = spark.read.parquet(state_path).first()["checkpoint"]
-        except AnalysisException:
-            checkpoint = dt.datetime(1900, 1, 1)
+        saved = state.agg(F.max("checkpoint")).first()[0] if state is not None else None
+        checkpoint = saved or dt.datetime(1900, 1, 1)
     cp = F.lit(checkpoint.isoformat(sep=" ")).cast("timestamp_ntz")
+    refresh = f"r{checkpoint:%Y%m%d%H%M%S%f}"
     pos, px = inputs["positions"], inputs["prices"]
-    touched = pos.where(F.col("loaded_at") > cp).select(F.col("position_date").alias("day")).union(
-        px.where(F.col("loaded_at") > cp).select(F.col("price_date").alias("day"))
-    ).distinct()
-    # The affected days are at most one per calendar day of the history; as a literal list they
-    # reach both Parquet scans as a pushed filter (row groups and date partitions are skipped).
-    days = [r.day for r in touched.limit(MAX_REFRESH_DAYS + 1).collect()]
-    if len(days) > MAX_REFRESH_DAYS:
-        raise ValueError(f"more than {MAX_REFRESH_DAYS} days to refresh; run a full rebuild")
-    day_filter = F.col("position_date").isin(days)
-    pos_days = pos.where(day_filter)
-    px_days = px.where(F.col("price_date").isin(days))
+    touched = pos.where(F.col("loaded_at") > cp).select("position_date").union(
+        px.where(F.col("loaded_at") > cp).select("price_date")
+    ).distinct().checkpoint()
     lines = valuation.nav_lines(
-        pos_days, inputs["funds"], inputs["instruments"], px_days, inputs["fx_rates"]
-    )
-    fresh = lines.select(*NAV_COLUMNS)
-    fresh = fresh.checkpoint()
-    (
-        fresh.withColumn("nav_day", F.col("position_date"))
-        .repartitionByRange("nav_day", "fund_code", "ticker")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("nav_day")
-        .parquet(store_path)
+        pos.join(touched, "position_date", "left_semi"), inputs["funds"], inputs["instruments"],
+        px.join(touched, px.price_date == touched.position_date, "left_semi"), inputs["fx_rates"],
     )
+    path = f"{store_path}/lines/refresh={refresh}"
+    lines.select(*NAV_COLUMNS).repartitionByRange("position_date", "fund_code", "ticker").write.mode(
+        "overwrite").parquet(path)
+    touched.write.mode("overwrite").parquet(f"{store_path}/days/refresh={refresh}")
     newest = pos.select(F.max("loaded_at").alias("m")).union(px.select(F.max("loaded_at"))).agg(
         F.max("m").alias("checkpoint")
     )
-    newest.write.mode("overwrite").parquet(state_path)
-    return fresh
+    newest.write.mode("append").parquet(state_path)
+    return spark.read.schema(lines.select(*NAV_COLUMNS).schema).parquet(path)

@@ -5,10 +5,9 @@
   filter on the date alone cannot prune a label derived from it.
 * ``write_clustered`` range-partitions and sorts rows by lookup columns, so each file covers a
   narrow key range and Parquet min/max statistics skip the others on a filtered read.
-* ``merge_latest`` keeps a store with one row per business key, the latest restatement winning.
-  The store is partitioned by month of the business date; a merge reads and rewrites only the
-  months the batch touches (dynamic partition overwrite), so its cost follows the batch, not the
-  store. Rerunning a batch gives the same store.
+* ``merge_latest`` adds a batch to a store that reads as one row per business key, the latest
+  restatement winning. Each batch has its own folder, split by month of the business date, so its
+  cost follows the batch, not the store, and rerunning a batch gives the same store.
 * ``land`` copies raw tables unchanged to a lake root (the raw "bronze" layer).
 * ``read_jdbc`` reads a table from a relational database in parallel slices of its identity key.
 
@@ -31,6 +30,7 @@ from fundlens.sources.tables import read_table
 
 LABEL = "range_label"
 PERIOD = "period"
+BATCH_FOLDER = "batch"
 
 
 def stored_path(root: str, name: str) -> str:
@@ -79,55 +79,50 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tie: str | None =
     spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The stored rows at ``path``, or None where nothing was stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def merge_latest(
-    feed: DataFrame, path: str, keys: list[str], order: list[str], period: Column
+    feed: DataFrame, path: str, keys: list[str], order: list[str], period: Column, batch: int | str = 0
 ) -> None:
-    """Merge a batch into a one-row-per-key store; the greatest row in ``order`` wins.
+    """Add a batch to a store that reads as one row per key, the greatest row in ``order``.
 
-    ``period`` (a string column computed from the business date) names the store partition of a
-    row. Only partitions present in the batch are read and rewritten. The merged partitions are
-    checkpointed to the shared folder before they replace the stored ones, so the write never
-    reads the files it overwrites. The rows are range-partitioned on (period, keys), so a month
-    is written by as many tasks as its size needs, each covering a contiguous key range.
+    A batch has a folder of its own, split by ``period`` (a string column computed from the
+    business date), and only ever replaces that folder. A write that stops half-way therefore
+    harms no earlier batch, and running the batch again completes it.
     """
-    spark = feed.sparkSession
-    cols = feed.columns
-    batch = feed.withColumn(PERIOD, period)
-    schema = StructType(list(batch.schema.fields))
-    stored = _read_if_present(spark, path, schema)
-    if stored is not None:
-        touched = batch.select(PERIOD).distinct()
-        old = stored.join(F.broadcast(touched), PERIOD, "left_semi").select(*cols, PERIOD)
-        batch = old.unionByName(batch.select(*cols, PERIOD))
-    merged = latest_by_key(batch, keys + [PERIOD], order).checkpoint()
+    latest = latest_by_key(feed.withColumn(PERIOD, period), keys + [PERIOD], order)
     (
-        merged.repartitionByRange(PERIOD, *keys)
+        latest.repartitionByRange(PERIOD, *keys)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(PERIOD)
-        .parquet(path)
+        .parquet(f"{path}/{BATCH_FOLDER}={batch}")
     )
 
 
 def read_store(
-    spark: SparkSession, path: str, schema: StructType, periods: list[str] | None = None
-) -> DataFrame:
-    """The current rows of a merge store, without its partition column.
+    spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str],
+    periods: list[str] | None = None,
+) -> DataFrame | None:
+    """The latest row per key over all batches of a merge store; None where it has none yet.
 
     ``periods`` limits the read to those month partitions (the others are pruned unread).
     """
-    full = StructType(list(schema.fields) + [StructField(PERIOD, StringType())])
-    df = spark.read.schema(full).parquet(path)
+    full = StructType([*schema.fields, StructField(BATCH_FOLDER, StringType()), StructField(PERIOD, StringType())])
+    df = read_if_present(spark, path, full)
+    if df is None:
+        return None
     if periods is not None:
         df = df.where(F.col(PERIOD).isin(periods))
-    return df.drop(PERIOD)
+    return latest_by_key(df.drop(BATCH_FOLDER, PERIOD), keys, order)
 
 
 def month_of(date_col: str) -> Column:

@@ -8,12 +8,17 @@ the declaration first and fails on any difference, instead of silently reading N
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundlens.schema import TABLES, TableSpec
 
 
+FOOTER_READERS = 16
+
+
 class SchemaMismatch(ValueError):
     """A stored table's files do not carry the declared column names and types."""
 
@@ -27,12 +32,17 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
 
 
 def check_schema(spark: SparkSession, path: str, spec: TableSpec) -> None:
-    """Fail unless the Parquet files at ``path`` hold exactly the declared columns and types."""
-    found = spark.read.parquet(path).schema
-    if _shape(found) != _shape(spec.schema):
-        raise SchemaMismatch(
-            f"{spec.name} at {path}: declared {_shape(spec.schema)}, found {_shape(found)}"
-        )
+    """Fail unless every Parquet file at ``path`` holds exactly the declared columns and types.
+
+    Reading a folder takes the schema of one file for all, so the footer of each is read.
+    """
+    declared = _shape(spec.schema)
+    files = spark.read.schema(spec.schema).parquet(path).inputFiles()
+    with ThreadPoolExecutor(FOOTER_READERS) as pool:
+        shapes = pool.map(lambda f: _shape(spark.read.parquet(f).schema), files)
+        for file, found in zip(files, shapes, strict=True):
+            if found != declared:
+                raise SchemaMismatch(f"{spec.name} at {file}: declared {declared}, found {found}")
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = False) -> DataFrame:

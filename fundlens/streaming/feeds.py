@@ -9,7 +9,6 @@ or a restart leaves the same store: no row is lost or counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +23,8 @@ from fundlens.session import ensure_checkpoint_dir
 from fundlens.sources import storage
 
 BATCH = "_batch"
+# Files that one micro-batch takes in at most.
+MAX_FILES = 1000
 
 
 def _stream(spark: SparkSession, source: str, name: str, max_files: int) -> DataFrame:
@@ -52,7 +53,7 @@ POSITION_ORDER = ["loaded_at", "position_id"]
 
 
 def price_stream_latest(
-    spark: SparkSession, source: str, store_path: str, checkpoint_path: str, max_files: int = 1
+    spark: SparkSession, source: str, store_path: str, checkpoint_path: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Keep the latest price per instrument and day while the price feed streams in.
 
@@ -61,13 +62,12 @@ def price_stream_latest(
     """
     ensure_checkpoint_dir(spark)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        if not batch.isEmpty():
-            storage.merge_latest(batch, store_path, PRICE_KEYS, PRICE_ORDER,
-                                 storage.month_of("price_date"))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        storage.merge_latest(batch, store_path, PRICE_KEYS, PRICE_ORDER,
+                             storage.month_of("price_date"), batch_id)
 
     _run(_stream(spark, source, "prices", max_files), upsert, checkpoint_path)
-    return storage.read_store(spark, store_path, TABLES["prices"].schema)
+    return storage.read_store(spark, store_path, TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER)
 
 
 NAV_STREAM_COLUMNS = (
@@ -79,7 +79,7 @@ NAV_STREAM_COLUMNS = (
 def nav_stream_refresh(
     spark: SparkSession, positions_source: str, prices_source: str, funds: DataFrame,
     instruments: DataFrame, fx_rates: DataFrame, store_root: str, checkpoint_path: str,
-    max_files: int = 1,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep one NAV line per fund, instrument and day current as positions and prices stream in.
 
@@ -130,21 +130,15 @@ def nav_stream_refresh(
             F.col("row_id").alias("price_id"), "instrument_id", F.col("day").alias("price_date"),
             "close_price", "currency", "source", "loaded_at",
         )
-        if not bp.isEmpty():
-            storage.merge_latest(bp, pos_path, POSITION_KEYS, POSITION_ORDER,
-                                 storage.month_of("position_date"))
-        if not br.isEmpty():
-            storage.merge_latest(br, px_path, PRICE_KEYS, PRICE_ORDER,
-                                 storage.month_of("price_date"))
-        if bp.isEmpty() and br.isEmpty():
-            return
+        storage.merge_latest(bp, pos_path, POSITION_KEYS, POSITION_ORDER,
+                             storage.month_of("position_date"), batch_id)
+        storage.merge_latest(br, px_path, PRICE_KEYS, PRICE_ORDER,
+                             storage.month_of("price_date"), batch_id)
         # Lines touched by this batch lie in the months of its rows: read only those partitions.
         months = [r.m for r in batch.select(storage.month_of("day").alias("m")).distinct().collect()]
-        try:
-            positions = storage.read_store(spark, pos_path, TABLES["positions"].schema, months)
-            prices = storage.read_store(spark, px_path, TABLES["prices"].schema, months)
-        except AnalysisException:
-            return
+        positions = storage.read_store(spark, pos_path, TABLES["positions"].schema,
+                                       POSITION_KEYS, POSITION_ORDER, months)
+        prices = storage.read_store(spark, px_path, TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER, months)
         touched_pos = bp.select(*POSITION_KEYS)
         touched_px = br.select("instrument_id", F.col("price_date").alias("position_date"))
         affected = positions.join(touched_px, ["instrument_id", "position_date"], "left_semi") \
@@ -165,12 +159,11 @@ def nav_stream_refresh(
             F.lit(batch_id).cast("bigint").alias(BATCH),
         )
         storage.merge_latest(valued, nav_path, POSITION_KEYS, [BATCH],
-                             storage.month_of("position_date"))
+                             storage.month_of("position_date"), batch_id)
 
     _run(feed, refresh, checkpoint_path)
     return storage.read_store(
-        spark, nav_path,
-        _nav_schema(),
+        spark, nav_path, _nav_schema(), POSITION_KEYS, [BATCH]
     ).select(*NAV_STREAM_COLUMNS)
 
 
@@ -191,15 +184,16 @@ def _nav_schema() -> StructType:
 
 def _counts_store(spark: SparkSession, path: str, keys: list[StructField], value: str):
     fields = keys + [StructField(value, LongType()), StructField(BATCH, LongType())]
-    return storage.read_store(spark, path, StructType(fields)).drop(BATCH)
+    return storage.read_store(spark, path, StructType(fields), [k.name for k in keys], [BATCH]).drop(BATCH)
 
 
 def late_price_window_counts(
     spark: SparkSession, source: str, store_path: str, checkpoint_path: str,
-    delay: str = "3 days", max_files: int = 1,
+    delay: str = "3 days 1 second", max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Streamed price rows per business day, dropping rows later than ``delay`` behind the
-    watermark (the largest business date seen in earlier batches minus the delay).
+    watermark (the largest business date seen in earlier batches minus the delay). Spark also drops
+    rows that equal the watermark, so the second keeps the day that is exactly three days back.
 
     The counts are emitted in update mode and merged into a small store keyed by day, so the
     result holds the final count of every day, including days whose window is still open.
@@ -217,16 +211,15 @@ def late_price_window_counts(
             F.to_date("event_time").alias("price_date"), "row_count",
             F.lit(batch_id).cast("bigint").alias(BATCH),
         )
-        if not out.isEmpty():
-            storage.merge_latest(out, store_path, ["price_date"], [BATCH],
-                                 storage.month_of("price_date"))
+        storage.merge_latest(out, store_path, ["price_date"], [BATCH],
+                             storage.month_of("price_date"), batch_id)
 
     _run(counts, upsert, checkpoint_path, mode="update")
     return _counts_store(spark, store_path, [StructField("price_date", DateType())], "row_count")
 
 
 def report_run_stream_status(
-    spark: SparkSession, source: str, store_path: str, checkpoint_path: str, max_files: int = 1
+    spark: SparkSession, source: str, store_path: str, checkpoint_path: str, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Running counts of report runs per run date and normalised status as the log streams in."""
     ensure_checkpoint_dir(spark)
@@ -237,9 +230,8 @@ def report_run_stream_status(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        if not out.isEmpty():
-            storage.merge_latest(out, store_path, ["run_date", "status"], [BATCH],
-                                 storage.month_of("run_date"))
+        storage.merge_latest(out, store_path, ["run_date", "status"], [BATCH],
+                             storage.month_of("run_date"), batch_id)
 
     _run(counts, upsert, checkpoint_path, mode="update")
     return _counts_store(

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import decimal
+import itertools
 import math
 import os
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from fundlens.schema import TABLES
@@ -35,10 +37,45 @@ def scratch(tmp_path):
     return str(tmp_path)
 
 
+def valued_lines(con: duckdb.DuckDBPyConnection) -> pa.Table:
+    """Every holding line with its USD value, worked out row by row in exact decimals."""
+    def rows(table: str, *columns: str) -> list[tuple]:
+        return con.execute(f"SELECT {', '.join(columns)} FROM {table}").fetchall()
+
+    def by(key: int, table: str, *columns: str) -> dict:
+        found = defaultdict(list)
+        for r in rows(table, *columns):
+            found[r[:key]].append(r[key:])
+        return found
+
+    funds = by(1, "funds", "fund_id", "fund_code", "fund_name")
+    instruments = by(1, "instruments", "instrument_id", "ticker", "instrument_name", "asset_class")
+    prices = by(2, "prices", "instrument_id", "price_date", "close_price", "currency")
+    rates = by(3, "fx_rates", "from_currency", "rate_date", "to_currency", "rate")
+    cent, lines = decimal.Decimal("0.01"), []
+    with decimal.localcontext(prec=60):
+        for pid, fund, inst, day, quantity in rows("positions", "position_id", "fund_id", "instrument_id", "position_date", "quantity"):
+            for (code, fund_name), (ticker, name, kind), (price, currency) in itertools.product(
+                    funds.get((fund,), []), instruments.get((inst,), []), prices.get((inst, day), [])):
+                for (rate,) in rates.get((currency, day, "USD"), [(None,)]):
+                    used = decimal.Decimal(1) if rate is None else rate
+                    value = None if quantity is None or price is None else (quantity * price * used).quantize(cent, decimal.ROUND_HALF_UP)
+                    lines.append((pid, fund, inst, code, fund_name, day, ticker, name, kind, quantity, price, currency, rate is not None, used, value))
+    number, text = pa.int64(), pa.string()
+    schema = pa.schema([
+        ("position_id", number), ("fund_id", number), ("instrument_id", number), ("fund_code", text), ("fund_name", text),
+        ("position_date", pa.date32()), ("ticker", text), ("instrument_name", text), ("asset_class", text),
+        ("quantity", pa.decimal128(20, 6)), ("close_price", pa.decimal128(18, 6)), ("price_currency", text),
+        ("fx_matched", pa.bool_()), ("fx_to_usd", pa.decimal128(18, 8)), ("nav_usd", pa.decimal128(20, 2))])
+    return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in lines], schema)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
+    con.register("valued", valued_lines(con))
+    con.execute("CREATE TABLE nav_lines AS SELECT * FROM valued")
     return con
 
 

@@ -7,16 +7,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundlens.operators import integrity, restatement
+from fundlens import jobs
+from fundlens.operators import integrity, portfolio, restatement
 from fundlens.plans import loads
 from fundlens.schema import TABLES
 from fundlens.sources import storage
-from fundlens.sources.tables import read_table, read_tables
+from fundlens.sources.tables import SchemaMismatch, read_table, read_tables
 from fundlens.streaming import feeds
 from tests.conftest import as_bag, data_dir
 
@@ -82,9 +84,13 @@ def test_late_price_counts_stay_within_watermark_bounds(spark, root, scratch):
     everything = {r.price_date: r["count"] for r in prices.groupBy("price_date").count().collect()}
     for day, n in got.items():
         assert 0 < n <= everything[day]
-    # rows of the first delivery are always counted: no watermark exists before it
-    first = spark.read.parquet(stage[0]).groupBy("price_date").count().collect()
-    assert all(got.get(r.price_date, 0) >= r["count"] for r in first)
+    # a row is counted for sure unless it is more than three days behind all earlier deliveries
+    newest, sure = dt.date.min + dt.timedelta(3), Counter()
+    for path in stage:
+        days = [r.price_date for r in spark.read.parquet(path).select("price_date").collect()]
+        sure.update(d for d in days if d >= newest - dt.timedelta(3))
+        newest = max([newest, *days])
+    assert all(got.get(day, 0) >= n for day, n in sure.items())
 
 
 def test_nav_stream_restart_matches_batch_valuation(spark, root, scratch):
@@ -142,10 +148,69 @@ def test_incremental_refresh_resumes_from_saved_checkpoint(spark, root, scratch)
     t = read_tables(spark, root, ["positions", "funds", "instruments", "prices", "fx_rates"])
     store, state = os.path.join(scratch, "nav"), os.path.join(scratch, "state")
     full = loads.nav_incremental_refresh(spark, t, store, state, dt.datetime(1900, 1, 1))
-    assert full.count() == spark.read.parquet(store).count()
+    assert full.count() == loads.read_nav_store(spark, store).count()
     again = loads.nav_incremental_refresh(spark, t, store, state)
     assert again.count() == 0
-    assert spark.read.parquet(store).count() == full.count()
+    assert loads.read_nav_store(spark, store).count() == full.count()
+
+
+def test_refresh_empties_a_day_that_lost_its_lines(spark, root, scratch):
+    t = read_tables(spark, root, ["positions", "funds", "instruments", "prices", "fx_rates"])
+    store, state = os.path.join(scratch, "nav"), os.path.join(scratch, "state")
+    full = loads.nav_incremental_refresh(spark, t, store, state, dt.datetime(1900, 1, 1))
+    day = full.agg(F.max("position_date")).first()[0]
+    later = F.when(F.col("position_date") == day, F.lit("2099-01-01").cast("timestamp_ntz")).otherwise(F.col("loaded_at"))
+    moved = t["positions"].withColumn("loaded_at", later)
+    t |= {"positions": moved, "prices": t["prices"].where(F.col("price_date") != day)}
+    assert loads.nav_incremental_refresh(spark, t, store, state).count() == 0
+    left = loads.read_nav_store(spark, store)
+    assert as_bag(left.collect()) == as_bag(full.where(F.col("position_date") != day).collect())
+
+
+def test_batches_replace_only_themselves(spark, root, scratch):
+    prices, path = read_table(spark, root, "prices"), os.path.join(scratch, "prices")
+    halves = prices.randomSplit([0.5, 0.5], 1)
+    merge = lambda df, n: storage.merge_latest(
+        df, path, feeds.PRICE_KEYS, feeds.PRICE_ORDER, storage.month_of("price_date"), n)
+    merge(halves[0], 0)
+    merge(halves[1].limit(5), 1)  # a batch that stopped half-way
+    merge(halves[1], 1)
+    got = storage.read_store(spark, path, prices.schema, feeds.PRICE_KEYS, feeds.PRICE_ORDER)
+    assert as_bag(got.select(prices.columns).collect()) == as_bag(restatement.latest_prices(prices).collect())
+
+
+def test_stored_jobs_continue_on_the_same_store(spark, root, scratch):
+    assert jobs.report_run_restart(spark, root, scratch).count() > 0
+    assert jobs.report_run_restart(spark, root, scratch).count() == 0
+    first, second = (jobs.report_run_append(spark, root, scratch) for _ in range(2))
+    assert first.agg(F.max("run_id")).first()[0] < second.agg(F.min("run_id")).first()[0]
+    ids = [r.client_id for _ in range(2) for r in jobs.values_load(spark, root, scratch).collect()]
+    assert len(set(ids)) == len(ids) == 10
+
+
+def test_every_file_must_match_the_declared_schema(spark, root, scratch):
+    prices = read_table(spark, root, "prices").limit(20)
+    wrong = {"lacking": prices.drop("loaded_at"), "typed": prices.withColumn("source", F.lit(1))}
+    for name, odd in wrong.items():
+        path = os.path.join(scratch, name, "prices.parquet")
+        prices.write.parquet(path)
+        odd.write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            storage.land(spark, os.path.join(scratch, name), os.path.join(scratch, "lake"), ["prices"])
+    assert not os.path.exists(os.path.join(scratch, "lake", "prices"))
+
+
+def test_ids_stay_unique_inside_a_larger_plan(spark, root):
+    pos = read_table(spark, root, "positions")
+    number = lambda: integrity.assign_ids(pos, integrity.IDENTITY_ORDER, "new_id", start=1)
+    both = number().select("new_id").union(number().select("new_id"))
+    assert both.distinct().count() == pos.count() == both.count() // 2
+
+
+def test_small_holder_counts_are_estimated_closely(spark):
+    rows = spark.range(120_000).selectExpr("id div 4 AS instrument_id", "id % 4 + (id div 4) * 7 AS fund_id")
+    off = portfolio.approx_distinct_holders(rows).where("abs(funds_estimate - 4) > 0.8")
+    assert off.count() == 0
 
 
 def test_identity_start_is_above_stored_ids(spark, root):
