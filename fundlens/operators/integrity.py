@@ -17,6 +17,7 @@ into one partition.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def _explode_checks(df: DataFrame, table: str, items: list[Column], fields: str)
     if not items:
         return None
     id_col = TABLES[table].id_column
-    return df.select(
+    # Clean rows, nearly all of them, leave before any array is built.
+    faulty = functools.reduce(lambda a, b: a | b, [i.isNotNull() for i in items])
+    return df.where(faulty).select(
         F.lit(table).alias("table_name"),
         F.col(id_col).cast("bigint").alias("row_id"),
         F.explode(F.array(*items)).alias("v"),

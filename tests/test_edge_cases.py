@@ -227,6 +227,23 @@ def test_series_laws(spark):
     assert all(abs(r.rate - D("1.1")) <= D("0.005") for r in rates if r.from_currency == "EUR")
 
 
+def test_benchmark_levels_share_one_move_a_day(spark):
+    as_of = dt.date(2025, 2, 28)
+    base = {"WIDE": D("200"), "CALM": D("1000"), "FINE": D("3")}
+    rows = [(1, "WIDE", as_of, D("150")), (2, "WIDE", as_of, D("200")), (3, "CALM", as_of, D("1000")),
+            (4, "FINE", as_of, D("3")), (5, "OLD", as_of - dt.timedelta(1), D("7"))]
+    levels = table(spark, "benchmark_values", rows)
+    draw = lambda df, **k: {(r.benchmark_code, r.value_date): r.index_value for r in series.benchmark_series(
+        df, as_of, 7, {"CALM": 0.5}, {"FINE": 4}, **k).collect()}
+    got = draw(levels)
+    assert got == draw(levels.repartition(4)) and len(got) == 3 * 90
+    assert {c for c, _ in got} == set(base)
+    assert all(v == base[c] for (c, _), v in draw(levels, noise=False).items())
+    for day in {d for _, d in got}:
+        wide, calm, fine = (got[c, day] / base[c] - 1 for c in ("WIDE", "CALM", "FINE"))
+        assert abs(wide) <= D("0.0101") and abs(wide - 2 * calm) <= D("0.0001") and abs(wide - fine) <= D("0.0001")
+
+
 def test_unique_check_covers_stored_rows(spark):
     stored = table(spark, "prices", [(1, 10, DAY, D("1"), "USD", None, None)])
     batch = table(spark, "prices", [(2, 10, DAY, D("2"), "USD", None, None),
