@@ -18,13 +18,15 @@ from fundlens.operators import (
     integrity,
     market,
     monitoring,
+    performance,
     portfolio,
+    report_checks,
     reporting,
     restatement,
     series,
     valuation,
 )
-from fundlens.plans import loads
+from fundlens.plans import clean_store, client_service, loads, month_close, report_production
 from fundlens.schema import TABLES
 from fundlens.session import ensure_checkpoint_dir, fresh_dir
 from fundlens.sources import storage
@@ -165,6 +167,28 @@ def unpriced_positions(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.unpriced_positions(t["positions"], t["prices"])
 
 
+def _holdings(t: dict[str, DataFrame]) -> DataFrame:
+    return valuation.current_holdings(
+        t["positions"], t["funds"], t["instruments"], t["prices"], t["fx_rates"]
+    )
+
+
+def nav_change_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root, NAV_TABLES)
+    return performance.nav_change_attribution(t["positions"], _holdings(t))
+
+
+def fund_historical_var(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root, NAV_TABLES)
+    return performance.fund_historical_var(_holdings(t), restatement.latest_prices(t["prices"]))
+
+
+def month_close_cycle(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the month-end closes; a lasting ``store`` folder keeps those already made."""
+    return month_close.month_close_cycle(
+        spark, _t(spark, root, NAV_TABLES), store or fresh_dir(spark, "month_close"))
+
+
 # Market data ----------------------------------------------------------------------------------
 
 def benchmark_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -277,6 +301,30 @@ def report_run_append(spark: SparkSession, root: str, store: str | None = None)
     )
 
 
+def client_report_production(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Produce last night's reports; with a lasting ``store``, only those not completed yet."""
+    store = store or fresh_dir(spark, "report_production")
+    log = _stored_with(spark, root, "report_runs", f"{store}/report_runs")
+    due = reporting.report_run_restart(report_run_fanout(spark, root), log)
+    tables = _t(spark, root, [*NAV_TABLES, "client_accounts"])
+    return report_production.client_report_production(due, log, tables, store, NOW)
+
+
+def restated_client_reports(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root, [*NAV_TABLES, "report_runs"])
+    return report_checks.restated_client_reports(
+        t["report_runs"], t["positions"], t["funds"], t["instruments"], t["prices"], t["fx_rates"]
+    )
+
+
+def failed_run_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return report_checks.failed_run_diagnosis(
+        t["report_runs"], t["client_fund_subscriptions"], t["client_accounts"], t["positions"],
+        t["prices"], t["fx_rates"],
+    )
+
+
 def report_run_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return reporting.report_run_status_summary(read_table(spark, root, "report_runs"))
 
@@ -416,6 +464,10 @@ def store_rebuild_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.store_rebuild(spark, read_tables(spark, root), fresh_dir(spark, "store"))
 
 
+def clean_store_build(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return clean_store.clean_store_build(read_tables(spark, root), store or fresh_dir(spark, "clean_store"))
+
+
 def seed_universe_load(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return loads.seed_universe_load(
@@ -518,6 +570,12 @@ def client_active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def client_service_lookup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Answer one client's call; a lasting ``store`` folder keeps the layouts for later calls."""
+    store = store or fresh_dir(spark, "client_service")
+    return client_service.client_service_lookup(read_tables(spark, root), store, LOOKUP_CLIENT, REPORT_DATE)
+
+
 def nav_view_day(spark: SparkSession, root: str) -> DataFrame:
     """The valued lines of the last business date, asked of the view ``v_daily_nav`` in SQL."""
     register_views(spark, _t(spark, root, NAV_TABLES))
@@ -642,17 +700,8 @@ BRONZE_LANDING_SQL = "\nUNION ALL\n".join(
 REPORT_RUN_STREAM_STATUS_SQL = """
 SELECT run_date, upper(trim(status)) AS status, count(*) AS runs FROM report_runs GROUP BY ALL
 """
-NAV_STREAM_REFRESH_SQL = f"""
-WITH p AS ({restatement.LATEST_POSITIONS_SQL}), pr AS ({restatement.LATEST_PRICES_SQL}),
-fx AS (SELECT rate_date, from_currency, arg_max(rate, fx_rate_id) AS rate FROM fx_rates
-       WHERE to_currency = 'USD' GROUP BY ALL)
-SELECT p.fund_id, p.instrument_id, p.position_date, p.quantity, pr.close_price,
-       pr.currency AS price_currency, CAST(COALESCE(fx.rate, 1) AS DECIMAL(18,8)) AS fx_to_usd,
-       CAST(ROUND(p.quantity * pr.close_price * COALESCE(fx.rate, 1), 2) AS DECIMAL(20,2)) AS nav_usd
-FROM p JOIN pr ON pr.instrument_id = p.instrument_id AND pr.price_date = p.position_date
-LEFT JOIN fx ON fx.from_currency = pr.currency AND fx.rate_date = p.position_date
-WHERE p.fund_id IN (SELECT fund_id FROM funds) AND p.instrument_id IN (SELECT instrument_id FROM instruments)
-"""
+CLIENT_SERVICE_LOOKUP_SQL = client_service.lookup_sql(LOOKUP_CLIENT, REPORT_DATE)
+CLIENT_REPORT_PRODUCTION_SQL = report_production.production_sql(NOW)
 
 
 def _sql_text(v) -> str:

@@ -161,14 +161,15 @@ def orphan_rows(tables: dict[str, DataFrame], parents: dict[str, DataFrame] | No
 
 
 def annotate(
-    df: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None
+    df: DataFrame, name: str, parents: dict[str, DataFrame], stored: DataFrame | None = None,
+    unique: bool = True,
 ) -> DataFrame:
     """Add ``_rules``: every (rule, constraint_columns) the row breaks; empty when valid.
 
     Keys shared by several rows and missing parents are found with joins to small per-key
     tables, so each row's verdict is computed where the row is, and copies of a row are judged
     alike. With ``stored`` (the rows already in the table), a batch row whose key is already
-    stored also breaks that unique key.
+    stored also breaks that unique key. Without ``unique``, repeated keys are not looked for.
     """
     spec = TABLES[name]
     items: list[Column] = []
@@ -179,7 +180,7 @@ def annotate(
         items.append(F.when(bad, F.struct(
             F.lit(RULE_TYPE).alias("rule"), F.lit(column).alias("constraint_columns"))))
     out = df
-    for n, key in enumerate(spec.unique):
+    for n, key in enumerate(spec.unique if unique else ()):
         flag = f"_dup{n}"
         dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(
             (F.col("_n") > 1)

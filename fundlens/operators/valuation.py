@@ -16,8 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlens.functions.common import bounded_broadcasts
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcasts
 from fundlens.functions.decimals import nav_product
+from fundlens.operators.restatement import (
+    LATEST_POSITIONS_SQL, LATEST_PRICES_SQL, latest_by_key, latest_positions, latest_prices,
+)
 from fundlens.schema import NAV_COLUMNS, RATE
 
 
@@ -84,6 +87,82 @@ def daily_nav(
     return nav_lines(positions, funds, instruments, prices, fx_rates).select(*NAV_COLUMNS)
 
 
+def holding_dimensions(
+    funds: DataFrame, instruments: DataFrame, fx_rates: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What ``value_holdings`` joins: known funds, known instruments and one rate to USD a day.
+
+    A rate key held by several rows uses the highest id.
+    """
+    f, i = bounded_broadcasts(
+        funds.select("fund_id"), instruments.select("instrument_id"), max_rows=BROADCAST_KEY_LIMIT
+    )
+    keys = ["rate_date", "from_currency", "to_currency"]
+    (fx,) = bounded_broadcasts(usd_rates(latest_by_key(fx_rates, keys, ["fx_rate_id"])).select(
+        F.col("rate_currency").alias("price_currency"), F.col("rate_date").alias("position_date"),
+        "fx_rate",
+    ))
+    return f, i, fx
+
+
+def value_holdings(
+    positions: DataFrame, prices: DataFrame, dimensions: tuple[DataFrame, DataFrame, DataFrame]
+) -> DataFrame:
+    """Valued lines: each position with the price of the same instrument and day.
+
+    Resolved inputs, with one position per fund, instrument and day and one price per instrument and
+    day, give one line each. Further columns of both are kept.
+    """
+    f, i, fx = dimensions
+    priced = prices.withColumnsRenamed({"price_date": "position_date", "currency": "price_currency"})
+    priced = priced.join(fx, ["price_currency", "position_date"], "left")
+    held = positions.join(f, "fund_id", "left_semi").join(i, "instrument_id", "left_semi")
+    rate = F.coalesce(F.col("fx_rate"), F.lit(1).cast(RATE)).cast(RATE)
+    return held.join(priced, ["instrument_id", "position_date"]).withColumns({
+        "fx_to_usd": rate,
+        "fx_matched": F.col("fx_rate").isNotNull(),
+        "nav_usd": nav_product(F.col("quantity"), F.col("close_price"), rate),
+    }).drop("fx_rate")
+
+
+HOLDING_COLUMNS = (
+    "fund_id", "instrument_id", "position_date", "quantity", "close_price", "price_currency",
+    "fx_to_usd", "nav_usd",
+)
+POSITION_VALUES = ("fund_id", "instrument_id", "position_date", "quantity")
+PRICE_VALUES = ("instrument_id", "price_date", "close_price", "currency")
+
+
+def current_holdings(
+    positions: DataFrame, funds: DataFrame, instruments: DataFrame, prices: DataFrame,
+    fx_rates: DataFrame,
+) -> DataFrame:
+    """Valued lines of the feeds with all restatements resolved: one per fund, instrument and day."""
+    return value_holdings(
+        latest_positions(positions).select(*POSITION_VALUES),
+        latest_prices(prices).select(*PRICE_VALUES),
+        holding_dimensions(funds, instruments, fx_rates),
+    ).select(*HOLDING_COLUMNS, "fx_matched")
+
+
 # Reference SQL of the valuation's views reads the valued lines from a table ``nav_lines``, which the
 # tests work out row by row in exact decimals.
 DAILY_NAV_SQL = f"SELECT {', '.join(NAV_COLUMNS)} FROM nav_lines"
+
+
+def holdings_sql(positions: str, prices: str, more: str = "") -> str:
+    """Valued lines of resolved positions and prices; ``more`` lists further columns of both."""
+    return f"""
+SELECT p.fund_id, p.instrument_id, p.position_date, p.quantity, pr.close_price,
+       pr.currency AS price_currency, CAST(COALESCE(fx.rate, 1) AS DECIMAL(18,8)) AS fx_to_usd,
+       CAST(ROUND(p.quantity * pr.close_price * COALESCE(fx.rate, 1), 2) AS DECIMAL(20,2)) AS nav_usd{more}
+FROM ({positions}) p
+JOIN ({prices}) pr ON pr.instrument_id = p.instrument_id AND pr.price_date = p.position_date
+LEFT JOIN (SELECT rate_date, from_currency, arg_max(rate, fx_rate_id) AS rate FROM fx_rates
+           WHERE to_currency = 'USD' GROUP BY ALL) fx
+  ON fx.from_currency = pr.currency AND fx.rate_date = p.position_date
+WHERE p.fund_id IN (SELECT fund_id FROM funds) AND p.instrument_id IN (SELECT instrument_id FROM instruments)
+"""
+
+
+CURRENT_HOLDINGS_SQL = holdings_sql(LATEST_POSITIONS_SQL, LATEST_PRICES_SQL)

@@ -79,6 +79,19 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tie: str | None =
     spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
+def clustered_once(df: DataFrame, root: str, name: str, cols: list[str], tie: str | None = None) -> DataFrame:
+    """``df`` as stored at ``<root>/<name>``, clustered by ``cols``; written only the first time.
+
+    A marker beside the layout is written last, so a layout whose write stopped half-way is not
+    taken for a whole one.
+    """
+    spark, path, marker = df.sparkSession, stored_path(root, name), f"{stored_path(root, '_complete')}/{name}"
+    if read_if_present(spark, marker, StructType.fromDDL("layout string")) is None:
+        write_clustered(df, path, cols, tie)
+        spark.createDataFrame([(name,)], "layout string").write.mode("overwrite").parquet(marker)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The stored rows at ``path``, or None where nothing was stored yet."""
     try:

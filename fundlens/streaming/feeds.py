@@ -15,9 +15,8 @@ from pyspark.sql.types import (
     DateType, DecimalType, LongType, StringType, StructField, StructType,
 )
 
-from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcasts, normalized
-from fundlens.functions.decimals import nav_product
-from fundlens.operators.restatement import latest_by_key
+from fundlens.functions.common import normalized
+from fundlens.operators import valuation
 from fundlens.schema import PRICE, RATE, TABLES
 from fundlens.session import ensure_checkpoint_dir
 from fundlens.sources import storage
@@ -70,12 +69,6 @@ def price_stream_latest(
     return storage.read_store(spark, store_path, TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER)
 
 
-NAV_STREAM_COLUMNS = (
-    "fund_id", "instrument_id", "position_date", "quantity", "close_price", "price_currency",
-    "fx_to_usd", "nav_usd",
-)
-
-
 def nav_stream_refresh(
     spark: SparkSession, positions_source: str, prices_source: str, funds: DataFrame,
     instruments: DataFrame, fx_rates: DataFrame, store_root: str, checkpoint_path: str,
@@ -92,16 +85,7 @@ def nav_stream_refresh(
     pos_path = storage.stored_path(store_root, "positions")
     px_path = storage.stored_path(store_root, "prices")
     nav_path = storage.stored_path(store_root, "daily_nav")
-    fx = latest_by_key(
-        fx_rates, ["rate_date", "from_currency", "to_currency"], ["fx_rate_id"]
-    ).where(F.col("to_currency") == "USD").select(
-        F.col("from_currency").alias("price_currency"),
-        F.col("rate_date").alias("position_date"), F.col("rate").alias("fx_rate"),
-    )
-    f, i = bounded_broadcasts(
-        funds.select("fund_id"), instruments.select("instrument_id"), max_rows=BROADCAST_KEY_LIMIT
-    )
-    (fx,) = bounded_broadcasts(fx)
+    dimensions = valuation.holding_dimensions(funds, instruments, fx_rates)
     common = [
         "kind", "row_id", "fund_id", "instrument_id", "day", "quantity", "close_price",
         "currency", "source", "loaded_at",
@@ -143,28 +127,17 @@ def nav_stream_refresh(
         touched_px = br.select("instrument_id", F.col("price_date").alias("position_date"))
         affected = positions.join(touched_px, ["instrument_id", "position_date"], "left_semi") \
             .select(*POSITION_KEYS).unionByName(touched_pos).distinct()
-        lines = positions.join(affected, POSITION_KEYS, "left_semi").join(
-            prices.select(
-                "instrument_id", F.col("price_date").alias("position_date"), "close_price",
-                F.col("currency").alias("price_currency"),
-            ),
-            ["instrument_id", "position_date"],
-        ).join(f, "fund_id", "left_semi").join(i, "instrument_id", "left_semi")
-        lines = lines.join(fx, ["price_currency", "position_date"], "left")
-        rate = F.coalesce(F.col("fx_rate"), F.lit(1).cast(RATE)).cast(RATE)
-        valued = lines.select(
-            "fund_id", "instrument_id", "position_date", "quantity", "close_price",
-            "price_currency", rate.alias("fx_to_usd"),
-            nav_product(F.col("quantity"), F.col("close_price"), rate).alias("nav_usd"),
-            F.lit(batch_id).cast("bigint").alias(BATCH),
-        )
+        valued = valuation.value_holdings(
+            positions.join(affected, POSITION_KEYS, "left_semi").select(*valuation.POSITION_VALUES),
+            prices.select(*valuation.PRICE_VALUES), dimensions,
+        ).select(*valuation.HOLDING_COLUMNS, F.lit(batch_id).cast("bigint").alias(BATCH))
         storage.merge_latest(valued, nav_path, POSITION_KEYS, [BATCH],
                              storage.month_of("position_date"), batch_id)
 
     _run(feed, refresh, checkpoint_path)
     return storage.read_store(
         spark, nav_path, _nav_schema(), POSITION_KEYS, [BATCH]
-    ).select(*NAV_STREAM_COLUMNS)
+    ).select(*valuation.HOLDING_COLUMNS)
 
 
 def _nav_schema() -> StructType:

@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fundlens import jobs
-from fundlens.operators import integrity, portfolio, restatement
+from fundlens.operators import integrity, portfolio, restatement, valuation
 from fundlens.plans import loads
 from fundlens.schema import TABLES
 from fundlens.sources import storage
@@ -112,7 +112,7 @@ def test_nav_stream_restart_matches_batch_valuation(spark, root, scratch):
                                    ["fx_rate_id"])
     want = valuation.nav_lines(restatement.latest_positions(t["positions"]), t["funds"],
                                t["instruments"], restatement.latest_prices(t["prices"]), fx)
-    assert as_bag(final.collect()) == as_bag(want.select(*feeds.NAV_STREAM_COLUMNS).collect())
+    assert as_bag(final.collect()) == as_bag(want.select(*valuation.HOLDING_COLUMNS).collect())
 
 
 def test_checked_load_writes_nothing_when_a_rule_fails(spark, root, scratch):
