@@ -542,21 +542,27 @@ def clustered_positions_layout(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TABLES["positions"].schema).parquet(path)
 
 
-def fund_positions_lookup(spark: SparkSession, root: str) -> DataFrame:
+def _laid_out(spark: SparkSession, root: str, name: str, store: str | None) -> DataFrame:
+    """A raw table; with a lasting ``store`` folder, its layout there, clustered for lookups."""
+    df = read_table(spark, root, name)
+    return storage.clustered_once(df, store, name, *client_service.LAYOUTS[name]) if store else df
+
+
+def fund_positions_lookup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return monitoring.fund_positions(
-        read_table(spark, root, "positions"), LOOKUP_FUND, LOOKUP_FROM, LOOKUP_TO
+        _laid_out(spark, root, "positions", store), LOOKUP_FUND, LOOKUP_FROM, LOOKUP_TO
     )
 
 
-def fx_rate_lookup(spark: SparkSession, root: str) -> DataFrame:
+def fx_rate_lookup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return monitoring.fx_rate_lookup(
-        read_table(spark, root, "fx_rates"), LOOKUP_FX_DATE, LOOKUP_FX_CURRENCY
+        _laid_out(spark, root, "fx_rates", store), LOOKUP_FX_DATE, LOOKUP_FX_CURRENCY
     )
 
 
-def client_runs_lookup(spark: SparkSession, root: str) -> DataFrame:
+def client_runs_lookup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return monitoring.client_runs(
-        read_table(spark, root, "report_runs"), LOOKUP_CLIENT, dt.date(2024, 9, 1), AS_OF
+        _laid_out(spark, root, "report_runs", store), LOOKUP_CLIENT, dt.date(2024, 9, 1), AS_OF
     )
 
 
@@ -564,9 +570,9 @@ def runs_by_status(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.runs_by_status(read_table(spark, root, "report_runs"), LOOKUP_STATUS)
 
 
-def client_active_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+def client_active_subscriptions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return monitoring.client_active_subscriptions(
-        read_table(spark, root, "client_fund_subscriptions"), LOOKUP_CLIENT
+        _laid_out(spark, root, "client_fund_subscriptions", store), LOOKUP_CLIENT
     )
 
 

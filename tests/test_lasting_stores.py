@@ -103,3 +103,9 @@ def test_service_lookup_reuses_its_layouts(spark, root, scratch, monkeypatch):
     first = as_bag(jobs.client_service_lookup(spark, root, scratch).collect())
     monkeypatch.setattr(storage, "write_clustered", None)
     assert as_bag(jobs.client_service_lookup(spark, root, scratch).collect()) == first
+
+
+@pytest.mark.parametrize("job", [
+    jobs.fund_positions_lookup, jobs.fx_rate_lookup, jobs.client_runs_lookup, jobs.client_active_subscriptions])
+def test_lookups_find_the_same_rows_in_the_clustered_layout(spark, root, scratch, job):
+    assert as_bag(job(spark, root, scratch).collect()) == as_bag(job(spark, root).collect())
