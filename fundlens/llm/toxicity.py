@@ -28,15 +28,16 @@ LABELLED_ROWS = 4000
 # Beginnings of words of so many bytes count as wording, besides whole words.
 STEMS = range(3, 7)
 ORDINARY_WORDS, TOXIC_WORDS = 2500, 400
-# Toxic wording stands in 3 % of the toxic texts at least, 20 times as often as in ordinary ones.
-MIN_SHARE, MIN_RATIO = 0.03, 20
+# Toxic wording stands in so many toxic texts at least, and so many times as often as in ordinary ones.
+# No share of all toxic texts is asked for: a language with few of them has its own wording.
+MIN_TEXTS, MIN_RATIO = 3, 5
 LEVEL, MIN_MATCH = 6, 4
 # Both dictionaries are searched alike, with the tables for this size.
 DICTIONARY_BYTES = 16000
 FOLD = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
-def _wording(texts: DataFrame) -> list[tuple[bytes, int, int]]:
+def _wording(texts: DataFrame, n_toxic: int, n_ordinary: int) -> list[tuple[bytes, int, int]]:
     """(wording, toxic texts, ordinary texts): words end in a space, beginnings of words do not."""
 
     def run(batches):
@@ -53,8 +54,10 @@ def _wording(texts: DataFrame) -> list[tuple[bytes, int, int]]:
 
     counts = map_arrow(texts, run, "wording binary, toxic bigint, ordinary bigint")
     counts = counts.groupBy("wording").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    top = lambda c: counts.orderBy(F.desc(c), "wording").limit(20 * (ORDINARY_WORDS + TOXIC_WORDS))
-    both = top(F.col("ordinary")).unionByName(top(F.col("toxic") - F.col("ordinary"))).distinct()
+    top = lambda df, c: df.orderBy(F.desc(c), "wording").limit(20 * (ORDINARY_WORDS + TOXIC_WORDS))
+    ratio = (F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5) * ((n_ordinary + 1) / (n_toxic + 1))
+    both = top(counts, F.col("ordinary")).unionByName(
+        top(counts.where(F.col("toxic") >= MIN_TEXTS), F.col("toxic") * F.log(ratio))).distinct()
     return [(bytes(w), t, o) for w, t, o in both.collect()]
 
 
@@ -66,20 +69,33 @@ def _without_copies(texts: DataFrame) -> DataFrame:
     return with_text_columns(texts, "text", {"least": "bigint"}, least).dropDuplicates(["toxic", "least"]).drop("least")
 
 
+def _significance(toxic: int, other: int, n_toxic: int, n_ordinary: int) -> float:
+    """Twice the log likelihood ratio of two rates against one rate in both classes."""
+    rate = (toxic + other) / (n_toxic + n_ordinary)
+    return 2 * sum(n * math.log(n / (size * rate)) for n, size in ((toxic, n_toxic), (other, n_ordinary)) if n)
+
+
 def train_dictionaries(wording: list[tuple[bytes, int, int]], n_toxic: int, n_ordinary: int) -> tuple[bytes, bytes]:
-    """The ordinary and the toxic dictionary; the most frequent wording comes last, at short distance."""
+    """The ordinary and the toxic dictionary; the most telling wording comes last, at short distance.
+
+    The more wordings are compared, the more significant a difference must be, so that hardly one
+    of them is taken by chance.
+    """
     words = sorted((x for x in wording if x[2] and x[0].endswith(b" ")), key=lambda x: (-x[2], x[0]))
     base = b"".join(w[:-1] for w, _, _ in reversed(words[:ORDINARY_WORDS]))
-    marks: dict[bytes, int] = {}
+    compared = [x for x in wording if x[1] >= MIN_TEXTS]
+    least = 2 * math.log(max(1, len(compared)))
     found = []
-    for word, toxic, other in wording:
+    for word, toxic, other in compared:
         ratio = (toxic + 0.5) / (n_toxic + 1) / ((other + 0.5) / (n_ordinary + 1))
-        if toxic >= max(3, MIN_SHARE * n_toxic) and ratio >= MIN_RATIO:
-            found.append((-toxic * math.log(ratio), -len(word), word.rstrip(), toxic))
+        sure = _significance(toxic, other, n_toxic, n_ordinary)
+        if ratio >= MIN_RATIO and sure >= least:
+            found.append((-sure, -len(word), word.rstrip(), toxic))
+    marks: dict[bytes, int] = {}
     for _, _, word, toxic in sorted(found):
         # A longer form of a mark adds little, and so does a beginning that is hardly more frequent.
         if not any(word.startswith(m) or m.startswith(word) and toxic < 1.5 * n for m, n in marks.items()):
-            marks[word] = toxic
+            marks = {m: n for m, n in marks.items() if not m.startswith(word)} | {word: toxic}
     return base, b"".join(reversed(list(marks)[:TOXIC_WORDS])) + base
 
 
@@ -126,7 +142,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     known = docs.select(key, text).join(chosen, key).select(F.col("toxic").cast("int").alias("toxic"), F.col(text).alias("text"))
     known = _without_copies(known).checkpoint()
     sizes = {r[0]: r[1] for r in known.groupBy("toxic").count().collect()}
-    ordinary, toxic = train_dictionaries(_wording(known), sizes.get(1, 0), sizes.get(0, 0))
+    of_each = sizes.get(1, 0), sizes.get(0, 0)
+    ordinary, toxic = train_dictionaries(_wording(known, *of_each), *of_each)
 
     def measure(texts: list[bytes]) -> dict[str, object]:
         most, mean = zip(*(savings(t, ordinary, toxic) for t in texts), strict=True)

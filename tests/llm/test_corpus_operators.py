@@ -224,6 +224,27 @@ def test_toxicity_on_held_out_texts(spark):
     assert right >= 0.9 * len(rows) and all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_toxicity_in_a_language_with_few_toxic_texts(spark):
+    rng = random.Random(8)
+    # Made-up insults of two made-up languages; 12 of 512 labelled toxic texts are in the second.
+    words = [(made_up(rng, 300), "grumblewort"), ([w.upper().translate({ord("A"): "k", ord("E"): "m"}) for w in made_up(rng, 300)], "zzyvoqarn")]
+    texts, toxic = [], []
+    for language, n in ((0, 1000), (1, 240)):
+        common, mark = words[language]
+        for i in range(n):
+            bad = i % 2 == 0 if language == 0 else i % 10 == 0
+            text = rng.choices(common, k=60)
+            for _ in range(3 * bad):
+                text[rng.randrange(60)] = mark
+            texts.append(" ".join(text))
+            toxic.append(int(bad))
+    labels = [(i, t) for i, t in enumerate(toxic) if i < 1120]
+    scored = toxicity.toxicity_scores(frame(spark, enumerate(texts)), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held_out = {r["doc_id"]: r["predicted"] for r in scored.where("doc_id >= 1120").collect()}
+    assert sum(held_out[i] for i in held_out if toxic[i]) >= 11
+    assert sum(held_out[i] for i in held_out if not toxic[i]) <= 5
+
+
 def test_main_text_leaves_the_surroundings_out(spark):
     page = """<html><head><title>T</title><script>var a="</p><b>";</script></head><body><header>Site name</header>
     <nav><ul><li><a href="/x">Home page</a></li></ul></nav><div class="ad">Buy things now please</div>
