@@ -5,6 +5,7 @@ starts at every line: the names of two neighbouring halves give the name of the
 1, 2, 4 ... lines are named in turn until the names cover the shortest run that counts. Suffixes
 with one name are an interval of the suffix array whose common prefix is at least that long, and
 the places of such an interval overlap to the maximal repeated runs. Later places are deleted.
+A long line is a run of its own: a paragraph repeats whatever its neighbours are.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_LINES = 2
+# A line of more than 50 words counts alone.
+LONG_LINE = r"^\s*+(?:\S++\s++){50}\S"
 
 
 def _run_names(symbols: Column, length: int) -> Column:
@@ -34,19 +37,20 @@ def repeated_lines(
     """(key, text_id, lines): the lines of each text that repeat an earlier run of lines.
 
     ``lines`` are line numbers from 0, in order. A run has at least ``min_lines`` lines that are
-    not blank; blank lines are skipped and never counted. Runs are ordered by key, then place, and
+    not blank, or is one line of more than 50 words; blank lines are skipped and never counted. Runs are ordered by key, then place, and
     repeats within one text count. ``text_id`` tells texts apart that share a key; rows equal in
     both are one text. Texts without repeats have no row. Rows without a key come first.
     """
     found = F.filter(
         F.transform(F.split(text, "\n"), lambda x, i: F.struct(
-            i.alias("line"), F.xxhash64(x).alias("name"), (F.trim(F.translate(x, "\t\r\x0b\x0c", "    ")) != "").alias("full"))),
+            i.alias("line"), F.xxhash64(x).alias("name"), x.rlike(LONG_LINE).alias("long"), (F.trim(F.translate(x, "\t\r\x0b\x0c", "    ")) != "").alias("full"))),
         lambda x: x["full"])
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("text_id"), found.alias("found"))
-    rows = rows.where(F.size("found") >= min_lines)
     names = F.transform(_run_names(F.col("found.name"), min_lines), lambda n, i: F.struct(
         n.alias("name"), F.slice(F.col("found.line"), i + 1, min_lines).alias("lines")))
-    runs = rows.select("key", "text_id", F.inline(names))
+    long = F.transform(F.filter("found", lambda x: x["long"]), lambda x: F.struct(
+        x["name"].alias("name"), F.array(x["line"]).alias("lines")))
+    runs = rows.select("key", "text_id", F.inline(F.concat(names, long) if min_lines > 1 else names))
     place = F.struct("key", "text_id", F.col("lines")[0].alias("line"))
     first = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     first = first.where("first < last").drop("last")

@@ -168,6 +168,15 @@ def test_repeated_runs_of_lines_lose_their_later_copies(spark):
     assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in rows} == expected
 
 
+def test_a_long_line_repeats_without_its_neighbours(spark):
+    rng = random.Random(9)
+    long, short = " ".join(made_up(rng, 51)), " ".join(made_up(rng, 50))
+    texts = {1: f"a\n{long}\nb\n{short}", 2: f"c\n{long}\nd", 3: long, 4: f"e\n{short}\nf", 5: short}
+    rows = line_dedup.drop_repeated_lines(frame(spark, texts.items())).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in rows} == {
+        1: (texts[1], 0), 2: ("c\nd", 1), 3: ("", 1), 4: (texts[4], 0), 5: (short, 0)}
+
+
 def test_quality_statistics_and_verdict(spark):
     rng = random.Random(5)
     good = {i: " ".join(made_up(rng, 90)) for i in range(40)}
