@@ -1,7 +1,7 @@
 """Month-end closes, one after another, on one lasting store.
 
 A close takes in the positions and prices loaded during its month and then quotes every fund's value
-as known at that moment. Its figures are stored and never change, whatever is loaded later.
+as known at that moment, so only months that are over are closed. Its figures are stored and never change, whatever is loaded later.
 """
 
 from __future__ import annotations
@@ -42,9 +42,14 @@ def define_nav_view(spark: SparkSession, store: str, dimensions: tuple[DataFrame
         *HOLDING_COLUMNS).createOrReplaceTempView(VIEW)
 
 
-def month_close_cycle(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+def month_close_cycle(
+    spark: SparkSession, tables: dict[str, DataFrame], store: str, today: dt.date | None = None
+) -> DataFrame:
     """Run every close that ``store`` does not hold yet, in order; return the figures of all.
 
+    The month of ``today`` (by default the session's current date) and later ones stay open, since
+    rows can still be loaded in them.
+
     One row per close and fund with a valued line up to the month's end: the latest such day, its
     lines and their value. A month counts as closed once its figures are written and it is entered
     in the list of closes, the last step; a close that stopped before is run again and replaces
@@ -57,7 +62,8 @@ def month_close_cycle(spark: SparkSession, tables: dict[str, DataFrame], store:
     entered = storage.read_if_present(spark, f"{store}/closed", StructType.fromDDL("month date"))
     closed = {r["month"] for r in entered.collect()} if entered is not None else set()
     dimensions = holding_dimensions(tables["funds"], tables["instruments"], tables["fx_rates"])
-    for first in sorted(loaded - closed):
+    today = today or spark.range(1).select(F.current_date()).first()[0]
+    for first in sorted(m for m in loaded - closed if m < today.replace(day=1)):
         name = f"{first:%Y-%m}"
         storage.merge_latest(_loaded_in(positions, first).where("instrument_id IS NOT NULL"), f"{store}/positions",
                              POSITION_KEYS, POSITION_ORDER, storage.month_of("position_date"), name)

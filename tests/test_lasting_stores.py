@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -99,6 +100,16 @@ def test_closes_resume_at_the_first_unfinished_month(spark, root, scratch, monke
     assert as_bag(jobs.month_close_cycle(spark, root, store).collect()) == resumed
 
 
+def test_a_month_is_closed_only_when_it_is_over(spark, scratch):
+    tables = read_tables(spark, os.path.join(data_dir(), "sf0.001"))
+    until = lambda day: tables | {n: tables[n].where(f"loaded_at < '{day}'") for n in ("positions", "prices")}
+    close = lambda day, store: as_bag(month_close.month_close_cycle(
+        spark, until(day), f"{scratch}/{store}", dt.date.fromisoformat(day)).collect())
+    early = close("2024-10-15", "store")
+    assert {r[0] for r in early} == {"2024-09"}
+    assert close("2024-11-01", "store") == close("2024-11-01", "whole") > early
+
+
 def test_service_lookup_reuses_its_layouts(spark, root, scratch, monkeypatch):
     first = as_bag(jobs.client_service_lookup(spark, root, scratch).collect())
     monkeypatch.setattr(storage, "write_clustered", None)
