@@ -23,7 +23,8 @@ LAYOUTS = {
 def client_service_lookup(tables: dict[str, DataFrame], store: str, client_id: int, day: dt.date) -> DataFrame:
     """For each fund a client receives: the runs of ``day``, the last one's status, the positions and the rate.
 
-    The first call lays the four tables out in ``store``; later calls read those layouts, where the
+    The first call lays the four tables out in ``store``, and so does a call after a table has
+    changed for that table; other calls read those layouts, where the
     filters on constants skip every file that cannot match. The client's funds, one row each in the
     answer, are fetched first so that they are such constants for the positions.
     """

@@ -79,13 +79,28 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tie: str | None =
     spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
+def _state(df: DataFrame) -> str:
+    """A name for the present rows of ``df``: from its files' names, sizes and times, or from all values.
+
+    Files are told apart without reading their columns.
+    """
+    try:
+        parts = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    except AnalysisException:  # not read from files
+        parts = df
+    found = parts.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*parts.columns).cast("decimal(38,0)"))).first()
+    return f"{found[0]}_{found[1] or 0}"
+
+
 def clustered_once(df: DataFrame, root: str, name: str, cols: list[str], tie: str | None = None) -> DataFrame:
-    """``df`` as stored at ``<root>/<name>``, clustered by ``cols``; written only the first time.
+    """``df`` as stored under ``<root>/<name>``, clustered by ``cols``; written anew only when ``df`` has changed.
 
-    A marker beside the layout is written last, so a layout whose write stopped half-way is not
-    taken for a whole one.
+    Each state of the table has a layout of its own, so lookups that still read an earlier one are
+    not disturbed; earlier layouts stay. A marker beside the layout is written last, so a layout
+    whose write stopped half-way is not taken for a whole one.
     """
-    spark, path, marker = df.sparkSession, stored_path(root, name), f"{stored_path(root, '_complete')}/{name}"
+    spark, state = df.sparkSession, _state(df)
+    path, marker = f"{stored_path(root, name)}/{state}", f"{stored_path(root, '_complete')}/{name}/{state}"
     if read_if_present(spark, marker, StructType.fromDDL("layout string")) is None:
         write_clustered(df, path, cols, tie)
         spark.createDataFrame([(name,)], "layout string").write.mode("overwrite").parquet(marker)

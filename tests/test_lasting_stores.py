@@ -110,6 +110,17 @@ def test_a_month_is_closed_only_when_it_is_over(spark, scratch):
     assert close("2024-11-01", "store") == close("2024-11-01", "whole") > early
 
 
+def test_lookups_see_rows_loaded_after_the_layout_was_written(spark, scratch):
+    raw, rows = f"{scratch}/raw", lambda *ids: spark.createDataFrame([(i, "a") for i in ids], "id long, name string")
+    laid = lambda: storage.clustered_once(spark.read.schema("id long, name string").parquet(raw), f"{scratch}/store", "t", ["id"])
+    rows(1, 2).write.parquet(raw)
+    assert laid().count() == 2
+    rows(3).write.mode("append").parquet(raw)
+    assert {r["id"] for r in laid().collect()} == {1, 2, 3}
+    rows(7, 8, 9).write.mode("overwrite").parquet(raw)
+    assert {r["id"] for r in laid().collect()} == {7, 8, 9}
+
+
 def test_service_lookup_reuses_its_layouts(spark, root, scratch, monkeypatch):
     first = as_bag(jobs.client_service_lookup(spark, root, scratch).collect())
     monkeypatch.setattr(storage, "write_clustered", None)
