@@ -28,6 +28,8 @@ BASE, RATE = 1.001, 20.0
 TOP = 65535
 # Centres that the members of a band bucket are compared with, in the first and the second round.
 CENTRES = (1, 8)
+# Then so many new centres, and so many times more in each further round, until no pair is left.
+MORE_CENTRES = 64
 # The estimate may be this much below the threshold: five standard errors of REGISTERS registers.
 MARGIN = 0.16
 
@@ -136,6 +138,28 @@ def _candidates(buckets: DataFrame, centres: int, groups: DataFrame | None) -> D
     return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
 
 
+def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(set_id, band, component, place) of the buckets whose members are in different groups.
+
+    ``place`` spreads the members of a bucket by hash from 0 to their number. Buckets of two sets
+    are left out: the first round has compared them.
+    """
+    rows = buckets.select("set_id", "band").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "set_id", "band", F.coalesce("component", "set_id").alias("component"))
+    mixed = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    place = F.pmod(F.xxhash64("set_id", "band"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size")
+    return rows.join(mixed.where("size > 2 AND low < high").select("band", "size"), "band").select(
+        "set_id", "band", "component", place.alias("place"))
+
+
+def _across(rest: DataFrame, end: int) -> DataFrame:
+    """(a, b): the sets placed before ``end`` with all members of their buckets that are in other groups."""
+    side = lambda df, s: df.select(F.col("set_id").alias(s), "band", F.col("component").alias(f"of_{s}"))
+    pairs = side(rest, "a").join(side(rest.where(F.col("place") < end), "b"), "band").where("of_a <> of_b")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs whose sketches allow a similarity of ``percent``."""
     side = lambda s: sets.select(F.col("set_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("registers").alias(f"r_{s}"))
@@ -181,7 +205,8 @@ def near_duplicates(
     Documents are linked when their sets of ``words``-word shingles are at least ``percent``
     similar (Jaccard); upper and lower case A-Z count as one. ``component_id`` is the smallest key
     that links lead to, and ``kept`` marks the document that has it. Equal sets are found by
-    digest and enter the search once. A text without words (or null) is linked with nothing, and
+    digest and enter the search once. Sets that share a band are compared unless links already join
+    them, so many sets that share bands without being similar cost the square of their number. A text without words (or null) is linked with nothing, and
     so is a row without a key, which is always kept. Rows that repeat a key share its component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -189,12 +214,21 @@ def near_duplicates(
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("registers").alias("registers")).checkpoint()
-    buckets, links, groups = _buckets(sets).checkpoint(), None, None
+    buckets, links, groups, tried = _buckets(sets).checkpoint(), None, None, None
     for centres in CENTRES:
         likely = _likely(_candidates(buckets, centres, groups), sets, percent).checkpoint()
         found = _confirmed(likely, docs, sets, key, text, words, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
+        tried = likely if tried is None else tried.unionByName(likely)
         groups = connected_components(links).checkpoint()
+    start, end = 0, MORE_CENTRES
+    while not (rest := _undecided(buckets, groups).where(F.col("place") >= start).checkpoint()).isEmpty():
+        likely = _likely(_across(rest, end).join(tried, ["a", "b"], "left_anti"), sets, percent).checkpoint()
+        if not likely.isEmpty():
+            links = links.unionByName(_confirmed(likely, docs, sets, key, text, words, percent).checkpoint())
+            tried = tried.unionByName(likely)
+            groups = connected_components(links).checkpoint()
+        start, end = end, end * MORE_CENTRES
     groups = groups.withColumnRenamed("node", "set_id")
     least = groups.join(sets.select("set_id", "holder"), "set_id").groupBy("component").agg(
         F.min("holder").alias("component_id"))

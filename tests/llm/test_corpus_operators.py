@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundlens.llm import (
     chat,
@@ -144,6 +145,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_near_duplicates_far_from_every_centre_are_found(spark, monkeypatch):
+    rng = random.Random(10)
+    texts = {}
+    for i in range(0, 160, 2):
+        words = made_up(rng, 60)
+        texts |= {i: " ".join(words), i + 1: " ".join([*words, "edited"])}
+    prints = near_duplicates._prints
+    monkeypatch.setattr(near_duplicates, "_prints", lambda *a: prints(*a).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    monkeypatch.setattr(near_duplicates, "MORE_CENTRES", 12, raising=False)
+    rows = near_duplicates.near_duplicates(frame(spark, texts.items())).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in texts}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 200)] + [(300, 300)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
