@@ -25,9 +25,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates; rows that share a doc_id are judged by their own text."""
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text_id")))
+    rows = docs.withColumn("_row", row)
+    found = near_duplicates(rows, "_row")
+    left = rows.join(found.where("NOT kept").select("_row"), "_row", "left_anti")
+    repeated = found.where("kept AND n_shingles > 0 AND _row IS NOT NULL").groupBy("_row").count().where("count > 1")
+    once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(repeated, "_row", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,14 @@ def test_stages_take_odd_rows_and_empty_tables(spark, name):
             assert len(kept) == docs.count()
 
 
+def test_near_duplicates_are_removed_by_row(spark):
+    # Made-up rows: 2 has a copy of 1 and a text of its own, 3 is there twice.
+    text = lambda k: " ".join(f"word{k}x{i}" for i in range(30))
+    rows = [(1, text(1)), (2, text(1)), (2, text(2)), (3, text(3)), (3, text(3))]
+    found = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, found.collect())) == [(1, text(1)), (2, text(2)), (3, text(3))]
+
+
 def test_pipeline_gives_shards_of_what_each_stage_keeps(spark):
     root = os.path.join(data_dir(), "sf0.001")
     docs = spark.read.parquet(f"{root}/documents.parquet")
