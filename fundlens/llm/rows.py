@@ -48,14 +48,19 @@ def pieces(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch,
         yield batch.slice(start), part
 
 
-def map_arrow(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    """``df.mapInArrow`` whose Python workers find this package where the driver found it.
+def name_package(df: DataFrame) -> None:
+    """Let the Python workers of ``df`` find this package where the driver found it.
 
     On a cluster, install the package or pass it with ``--py-files``.
     """
     env, here = df.sparkSession.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     if here not in env.get("PYTHONPATH", "").split(os.pathsep):
         env["PYTHONPATH"] = os.pathsep.join(x for x in (here, env.get("PYTHONPATH")) if x)
+
+
+def map_arrow(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` whose Python workers find this package."""
+    name_package(df)
     return df.mapInArrow(run, schema)
 
 
