@@ -9,43 +9,30 @@ from __future__ import annotations
 
 import string
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundlens.session import fresh_dir
+from fundlens.session import ensure_checkpoint_dir
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-ALL_TERMS = 2**31 - 1
 # Shares are whole billionths.
 UNIT = 1_000_000_000
 
 
-def _keyed_terms(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """(lang, source, terms) of each document, stored; a term is keyed by its language and a space."""
-    spark, path = docs.sparkSession, f"{fresh_dir(docs.sparkSession, 'terms')}/terms"
+def _read(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
+    """(lang, source, terms) of each document; ``terms`` may hold empty text at its ends."""
+    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))])
     ascii_only = F.octet_length("text") == F.char_length("text")
     lower = F.when(ascii_only, F.lower("text")).otherwise(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
-    read = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))])
-    terms = F.array_remove(F.split(lower, BETWEEN_TERMS), "")
-    keyed = F.transform(terms, lambda t: F.concat(F.col("lang"), F.lit(" "), t))
-    read.select("lang", "source", keyed.alias("terms")).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """(index, source, n) of the terms each source uses, and (index, lang, term) of all kept terms."""
-    spark = docs.sparkSession
-    # A key that no term has: fitting needs at least one term, even if no text has any.
-    filler = spark.range(min_docs).select(F.lit("").alias("lang"), F.lit("").alias("source"), F.array(F.lit("")).alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=ALL_TERMS).fit(docs.unionByName(filler))
-    keys = spark.createDataFrame(pa.table({"index": pa.array(range(len(model.vocabulary)), pa.int32()), "key": model.vocabulary}))
-    kept = keys.where("key <> ''").select("index", F.regexp_extract("key", "(?s)^(.*) ", 1).alias("lang"), F.substring_index("key", " ", -1).alias("term"))
-    vector = F.unwrap_udt("vector")
-    used = model.transform(docs).select("source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("cell"))
-    counts = used.groupBy(F.col("cell.indices").alias("index"), "source").agg(F.sum(F.col("cell.values").cast("bigint")).alias("n"))
-    return counts, kept
+    return read.select("lang", "source", F.split(lower, BETWEEN_TERMS).alias("terms"))
+
+
+def _term_counts(read: DataFrame, min_docs: int) -> DataFrame:
+    """(lang, source, term, n): the sparse count vector of each source over its language's kept terms."""
+    each = lambda terms, *of: read.select(*of, F.explode(terms).alias("term")).where("term <> ''").groupBy(*of, "term").agg(
+        F.count(F.lit(1)).alias("n"))
+    kept = each(F.array_distinct("terms"), "lang").where(F.col("n") >= min_docs).drop("n")
+    return each(F.col("terms"), "lang", "source").join(kept, ["lang", "term"])
 
 
 def _share(n: str, size: str) -> Column:
@@ -72,8 +59,8 @@ def _pair_sums(counts: DataFrame, groups: DataFrame) -> DataFrame:
     for one, other in ("ab", "ba"):
         parts.append(pairs.drop("terms").join(alike.withColumnRenamed("source", one), ["lang", one]).select(
             "lang", "a", "b", F.expr(f"terms * ({_distance('p', f'none_{other}')} - {unused})").alias("value")))
-    use = lambda s: counts.select("lang", "index", F.col("source").alias(s), F.col("p").alias(f"p_{s}"), F.col("none").alias(f"none_{s}"))
-    both = use("a").join(use("b"), ["lang", "index"]).where("a < b")
+    use = lambda s: counts.select("lang", "term", F.col("source").alias(s), F.col("p").alias(f"p_{s}"), F.col("none").alias(f"none_{s}"))
+    both = use("a").join(use("b"), ["lang", "term"]).where("a < b")
     parts.append(both.select("lang", "a", "b", F.expr(
         f"{_distance('p_a', 'p_b')} - {_distance('p_a', 'none_b')} - {_distance('none_a', 'p_b')} + {unused}").alias("value")))
     total = parts[0]
@@ -94,13 +81,13 @@ def source_divergence(
     holds the ``top`` terms that the source uses more than its language does. Ties go to the
     item that sorts first. Null texts, languages and sources read as empty ones. Terms are runs of
     letters and of characters beyond ASCII; A-Z count as a-z. A term is kept if it stands in
-    ``min_docs`` documents of the language; without such terms the sources do not differ. The
-    kept terms of all languages, but no counts, pass through the driver.
+    ``min_docs`` documents of the language; without such terms the sources do not differ.
     """
-    read = _keyed_terms(docs, text, lang, source)
-    counts, kept = _term_counts(read, min_docs)
-    counts = counts.join(kept, "index").checkpoint()
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    read = _read(docs, text, lang, source)
+    counts = _term_counts(read, min_docs).checkpoint()
+    in_lang = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
+    sizes = in_lang.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
 
     def shares(of: list[str], found: DataFrame) -> DataFrame:
         """Groups with their kept terms, size and the share of an unused term."""
@@ -111,8 +98,7 @@ def source_divergence(
     groups = shares(["lang", "source"], read.select("lang", "source").distinct()).checkpoint()
     whole = shares(["lang"], groups.select("lang").distinct()).select("lang", F.col("size").alias("lang_size"))
     used = counts.join(groups.select("lang", "source", "size", "none"), ["lang", "source"]).withColumn("p", _share("n", "size"))
-    in_lang = counts.groupBy("index").agg(F.sum("n").alias("lang_n"))
-    terms = used.join(in_lang, "index").join(whole, "lang").withColumn("q", _share("lang_n", "lang_size")).where("p > q").select(
+    terms = used.join(in_lang, ["lang", "term"]).join(whole, "lang").withColumn("q", _share("lang_n", "lang_size")).where("p > q").select(
         "lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr(_distance("p", "q")).alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     rank = F.row_number().over(order)
