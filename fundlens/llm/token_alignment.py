@@ -22,7 +22,7 @@ from fundlens.llm.rows import with_text_columns
 from fundlens.session import fresh_dir
 
 # A worker that has seen this many windows forgets them and starts anew.
-WINDOWS = 400_000
+WINDOWS = 200_000
 # An id pair is one number: the first id above, the second id below this bit.
 ID_BITS = 32
 # Added to the ids of the second tokenizer where both stand in one list.
