@@ -46,6 +46,12 @@ def nav_product(quantity: Column, price: Column, rate: Column) -> Column:
     )
 
 
+def nav_product_sql(quantity: str, price: str, rate: str) -> str:
+    """``nav_product`` as Spark SQL text, for views that are kept as text."""
+    units = f"CAST({quantity} * {10**6} AS DECIMAL(20)) * CAST({price} * {10**6} AS DECIMAL(18)) * CAST({rate} * {10**8} AS DECIMAL(18))"
+    return f"CAST(round({units}, -18) / {10**20}BD AS DECIMAL(20, 2))"
+
+
 def divide_round(
     numerator: Column, num_scale: int, denominator: Column, den_scale: int, places: int,
     out: DecimalType,

@@ -26,12 +26,12 @@ from fundlens.operators import (
     series,
     valuation,
 )
-from fundlens.plans import clean_store, client_service, loads, month_close, report_production
+from fundlens.plans import clean_store, client_service, live_view, loads, month_close, report_production
 from fundlens.schema import TABLES
 from fundlens.session import ensure_checkpoint_dir, fresh_dir
 from fundlens.sources import storage
 from fundlens.sources.tables import read_table, read_tables, table_path
-from fundlens.sources.views import register_views
+from fundlens.sources.views import NAV_VIEW, define_views
 from fundlens.streaming import feeds
 
 # Reporting calendar of the scheduled runs: the last business date of the feeds, the clock of
@@ -42,6 +42,8 @@ REPORT_DATE = dt.date(2025, 1, 31)
 SEED = 20250228
 # Loads after this instant are "new" for the incremental NAV refresh.
 REFRESH_CHECKPOINT = dt.datetime(2025, 2, 25, 0, 0, 0)
+# The readers' view is compared before and after the rows loaded from here on.
+LOAD_CUTOFF = dt.datetime(2025, 1, 1)
 # Access-path examples: the largest fund over December, a client over the whole period.
 LOOKUP_FUND = 100
 LOOKUP_CLIENT = 1000
@@ -241,22 +243,24 @@ def client_accounts_latest(spark: SparkSession, root: str) -> DataFrame:
     return restatement.client_accounts_latest(read_table(spark, root, "client_accounts"))
 
 
-def price_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    path = f"{fresh_dir(spark, 'price_store')}/prices"
+def _upsert(spark: SparkSession, feed: DataFrame, name: str, store: str | None, keys: list[str],
+            order: list[str], day: str) -> DataFrame:
+    """Merge a feed into the store of its table; the state of its files names the batch."""
+    path = storage.stored_path(store or fresh_dir(spark, "merge_store"), name)
+    storage.merge_latest(feed, path, keys, order, storage.month_of(day), storage.table_state(feed))
+    return storage.read_store(spark, path, TABLES[name].schema, keys, order)
+
+
+def price_restatement_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the price feed; a lasting ``store`` folder keeps the feeds merged before."""
     feed = read_table(spark, root, "prices")
-    storage.merge_latest(feed, path, feeds.PRICE_KEYS, feeds.PRICE_ORDER,
-                         storage.month_of("price_date"))
-    return storage.read_store(spark, path, TABLES["prices"].schema, feeds.PRICE_KEYS, feeds.PRICE_ORDER)
+    return _upsert(spark, feed, "prices", store, feeds.PRICE_KEYS, feeds.PRICE_ORDER, "price_date")
 
 
-def positions_restatement_upsert(spark: SparkSession, root: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    path = f"{fresh_dir(spark, 'position_store')}/positions"
+def positions_restatement_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the position feed; a lasting ``store`` folder keeps the feeds merged before."""
     feed = read_table(spark, root, "positions").where(F.col("instrument_id").isNotNull())
-    storage.merge_latest(feed, path, feeds.POSITION_KEYS, feeds.POSITION_ORDER,
-                         storage.month_of("position_date"))
-    return storage.read_store(spark, path, TABLES["positions"].schema, feeds.POSITION_KEYS, feeds.POSITION_ORDER)
+    return _upsert(spark, feed, "positions", store, feeds.POSITION_KEYS, feeds.POSITION_ORDER, "position_date")
 
 
 def position_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -542,10 +546,10 @@ def clustered_positions_layout(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TABLES["positions"].schema).parquet(path)
 
 
-def _laid_out(spark: SparkSession, root: str, name: str, store: str | None) -> DataFrame:
+def _laid_out(spark: SparkSession, root: str, name: str, store: str | None, layout: str | None = None) -> DataFrame:
     """A raw table; with a lasting ``store`` folder, its layout there, clustered for lookups."""
-    df = read_table(spark, root, name)
-    return storage.clustered_once(df, store, name, *client_service.LAYOUTS[name]) if store else df
+    df, layout = read_table(spark, root, name), layout or name
+    return storage.clustered_once(df, store, layout, *client_service.LAYOUTS[layout]) if store else df
 
 
 def fund_positions_lookup(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -566,8 +570,9 @@ def client_runs_lookup(spark: SparkSession, root: str, store: str | None = None)
     )
 
 
-def runs_by_status(spark: SparkSession, root: str) -> DataFrame:
-    return monitoring.runs_by_status(read_table(spark, root, "report_runs"), LOOKUP_STATUS)
+def runs_by_status(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return monitoring.runs_by_status(
+        _laid_out(spark, root, "report_runs", store, "report_runs_by_status"), LOOKUP_STATUS)
 
 
 def client_active_subscriptions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -584,8 +589,13 @@ def client_service_lookup(spark: SparkSession, root: str, store: str | None = No
 
 def nav_view_day(spark: SparkSession, root: str) -> DataFrame:
     """The valued lines of the last business date, asked of the view ``v_daily_nav`` in SQL."""
-    register_views(spark, _t(spark, root, NAV_TABLES))
-    return spark.sql(f"SELECT * FROM v_daily_nav WHERE position_date = DATE '{AS_OF}'")
+    define_views(spark, {name: table_path(root, name) for name in NAV_TABLES})
+    return spark.sql(f"SELECT * FROM {NAV_VIEW} WHERE position_date = DATE '{AS_OF}'")
+
+
+def live_nav_view(spark: SparkSession, root: str) -> DataFrame:
+    """Holding values per day in the readers' view, before and after the rows loaded since the new year."""
+    return live_view.load_effect(spark, _t(spark, root, NAV_TABLES), fresh_dir(spark, "live_view"), LOAD_CUTOFF)
 
 
 def bronze_landing(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from fundlens.sources import storage
 LAYOUTS = {
     "client_fund_subscriptions": (["client_id", "is_active"], "subscription_id"),
     "report_runs": (["client_id", "run_date"], "run_id"),
+    "report_runs_by_status": (["status"], "run_id"),
     "positions": (["fund_id", "position_date"], "position_id"),
     "fx_rates": (["rate_date", "from_currency"], "fx_rate_id"),
 }
@@ -28,7 +29,7 @@ def client_service_lookup(tables: dict[str, DataFrame], store: str, client_id: i
     filters on constants skip every file that cannot match. The client's funds, one row each in the
     answer, are fetched first so that they are such constants for the positions.
     """
-    laid = {name: storage.clustered_once(tables[name], store, name, cols, tie) for name, (cols, tie) in LAYOUTS.items()}
+    laid = {name: storage.clustered_once(tables[name], store, name, *by) for name, by in LAYOUTS.items() if name in tables}
     funds = monitoring.client_active_subscriptions(laid["client_fund_subscriptions"], client_id).select(
         "client_id", "fund_id").distinct()
     ids = [r["fund_id"] for r in funds.collect()]

@@ -253,7 +253,8 @@ def nav_incremental_refresh(
         saved = state.agg(F.max("checkpoint")).first()[0] if state is not None else None
         checkpoint = saved or dt.datetime(1900, 1, 1)
     cp = F.lit(checkpoint.isoformat(sep=" ")).cast("timestamp_ntz")
-    refresh = f"r{checkpoint:%Y%m%d%H%M%S%f}"
+    # Refreshes are numbered in the order in which they end; each leaves one row in the state.
+    refresh = f"r{0 if state is None else state.count():09d}"
     pos, px = inputs["positions"], inputs["prices"]
     touched = pos.where(F.col("loaded_at") > cp).select("position_date").union(
         px.where(F.col("loaded_at") > cp).select("price_date")
@@ -268,6 +269,6 @@ def nav_incremental_refresh(
     touched.write.mode("overwrite").parquet(f"{store_path}/days/refresh={refresh}")
     newest = pos.select(F.max("loaded_at").alias("m")).union(px.select(F.max("loaded_at"))).agg(
         F.max("m").alias("checkpoint")
-    )
+    )  # one row, which appears with its file in one step
     newest.write.mode("append").parquet(state_path)
     return spark.read.schema(lines.select(*NAV_COLUMNS).schema).parquet(path)

@@ -79,15 +79,15 @@ def write_clustered(df: DataFrame, path: str, cols: list[str], tie: str | None =
     spread.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
-def _state(df: DataFrame) -> str:
-    """A name for the present rows of ``df``: from its files' names, sizes and times, or from all values.
+def table_state(df: DataFrame) -> str:
+    """A name for the present state of a table: from its files' names, sizes and times, or from all its values.
 
-    Files are told apart without reading their columns.
+    Only the list of files is looked at, not their rows.
     """
-    try:
-        parts = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    except AnalysisException:  # not read from files
-        parts = df
+    files = df.inputFiles()
+    parts = df
+    if files:
+        parts = df.sparkSession.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
     found = parts.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*parts.columns).cast("decimal(38,0)"))).first()
     return f"{found[0]}_{found[1] or 0}"
 
@@ -99,7 +99,7 @@ def clustered_once(df: DataFrame, root: str, name: str, cols: list[str], tie: st
     not disturbed; earlier layouts stay. A marker beside the layout is written last, so a layout
     whose write stopped half-way is not taken for a whole one.
     """
-    spark, state = df.sparkSession, _state(df)
+    spark, state = df.sparkSession, table_state(df)
     path, marker = f"{stored_path(root, name)}/{state}", f"{stored_path(root, '_complete')}/{name}/{state}"
     if read_if_present(spark, marker, StructType.fromDDL("layout string")) is None:
         write_clustered(df, path, cols, tie)
@@ -118,10 +118,12 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def merge_latest(
-    feed: DataFrame, path: str, keys: list[str], order: list[str], period: Column, batch: int | str = 0
+    feed: DataFrame, path: str, keys: list[str], order: list[str], period: Column, batch: int | str
 ) -> None:
     """Add a batch to a store that reads as one row per key, the greatest row in ``order``.
 
+    ``batch`` names it: a batch with a new name is added, one with a known name is replaced.
+
     A batch has a folder of its own, split by ``period`` (a string column computed from the
     business date), and only ever replaces that folder. A write that stops half-way therefore
     harms no earlier batch, and running the batch again completes it.

@@ -266,8 +266,9 @@ def test_conform_rounds_and_reports_overflow(spark):
     assert sorted(r.value for r in faults.collect()) == ["100000000000000", "abc"]
 
 
-def test_views_name_the_tables_and_the_valuation(spark):
-    from fundlens.sources.views import register_views
+def test_views_follow_the_stored_tables(spark, scratch):
+    from fundlens.sources import storage
+    from fundlens.sources.views import define_views
 
     pos = [(1, 1, 10, DAY, D("2"), None)]
     px = [(1, 10, DAY, D("3"), "USD", None, None)]
@@ -278,9 +279,13 @@ def test_views_name_the_tables_and_the_valuation(spark):
         "instruments": table(spark, "instruments", [(10, "A", "A", None, None, "X", None, 1)]),
         "fx_rates": table(spark, "fx_rates", []),
     }
-    assert "v_daily_nav" in register_views(spark, tables)
-    (row,) = spark.sql("SELECT fund_code, nav_usd FROM v_daily_nav").collect()
-    assert (row.fund_code, row.nav_usd) == ("F1", D("6.00"))
+    paths = {name: storage.write_table(df, scratch, name) for name, df in tables.items()}
+    assert "v_daily_nav" in define_views(spark, paths)
+    read = lambda: sorted(tuple(r) for r in spark.sql("SELECT fund_code, nav_usd FROM v_daily_nav").collect())
+    assert read() == [("F1", D("6.00"))]
+    more = table(spark, "positions", [(2, 1, 10, DAY, D("1.005"), None)])
+    storage.write_table(more, scratch, "positions", mode="append")
+    assert read() == [("F1", D("3.02")), ("F1", D("6.00"))]
 
 
 def test_quotient_rounding_agrees_in_spark_and_sql(spark):

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundlens import jobs
-from fundlens.operators import integrity
-from fundlens.plans import clean_store, month_close, report_production
+from fundlens.operators import integrity, valuation
+from fundlens.operators.restatement import latest_prices
+from fundlens.plans import clean_store, live_view, loads, month_close, report_production
 from fundlens.schema import LOAD_ORDER, TABLES
 from fundlens.sources import storage
 from fundlens.sources.tables import read_tables
@@ -128,6 +129,46 @@ def test_service_lookup_reuses_its_layouts(spark, root, scratch, monkeypatch):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.fund_positions_lookup, jobs.fx_rate_lookup, jobs.client_runs_lookup, jobs.client_active_subscriptions])
+    jobs.fund_positions_lookup, jobs.fx_rate_lookup, jobs.client_runs_lookup, jobs.client_active_subscriptions,
+    jobs.runs_by_status])
 def test_lookups_find_the_same_rows_in_the_clustered_layout(spark, root, scratch, job):
     assert as_bag(job(spark, root, scratch).collect()) == as_bag(job(spark, root).collect())
+
+
+def nav_tables(spark, root):
+    return read_tables(spark, root, jobs.NAV_TABLES)
+
+
+def test_view_readers_see_a_load_without_a_new_definition(spark, root, scratch):
+    tables = nav_tables(spark, root)
+    early = {n: tables[n].where(f"loaded_at < '{jobs.LOAD_CUTOFF}'") for n in ("positions", "prices")}
+
+    def by_day(given):
+        lines = valuation.daily_nav(*[given[n] for n in jobs.NAV_TABLES])
+        return {r[0]: (r[1], r[2]) for r in lines.groupBy("position_date").agg(F.count("*"), F.sum("nav_usd")).collect()}
+
+    before, after = by_day(tables | early), by_day(tables)
+    none = (0, None)
+    expected = {day: (*before.get(day, none), *after.get(day, none)) for day in before | after}
+    assert {r[0]: tuple(r[1:]) for r in jobs.live_nav_view(spark, root).collect()} == expected
+    done = live_view.load_effect(spark, tables, f"{scratch}/all", dt.datetime(2100, 1, 1)).collect()
+    assert done and all((r.lines_before, r.nav_before) == (r.lines_after, r.nav_after) for r in done)
+
+
+def test_a_refresh_from_an_earlier_checkpoint_replaces_the_days_it_touches(spark, root, scratch):
+    tables = nav_tables(spark, root)
+    refresh = lambda given, since: loads.nav_incremental_refresh(spark, given, f"{scratch}/nav", f"{scratch}/state", since)
+    refresh(tables, dt.datetime(2025, 1, 1))
+    doubled = tables | {"positions": tables["positions"].withColumn("quantity", (F.col("quantity") * 2).cast("decimal(20,6)"))}
+    again = refresh(doubled, dt.datetime(1900, 1, 1))
+    assert as_bag(loads.read_nav_store(spark, f"{scratch}/nav").collect()) == as_bag(again.collect())
+
+
+def test_a_second_feed_adds_to_the_merge_store(spark, scratch):
+    prices = read_tables(spark, os.path.join(data_dir(), "sf0.001"), ["prices"])["prices"]
+    for n, half in enumerate(("price_id % 2 = 0", "price_id % 2 = 1")):
+        prices.where(half).write.parquet(f"{scratch}/feed{n}/prices.parquet")
+        merged = jobs.price_restatement_upsert(spark, f"{scratch}/feed{n}", f"{scratch}/store")
+    assert as_bag(merged.collect()) == as_bag(latest_prices(prices).collect())
+    again = jobs.price_restatement_upsert(spark, f"{scratch}/feed0", f"{scratch}/store")
+    assert as_bag(again.collect()) == as_bag(merged.collect())
