@@ -19,19 +19,19 @@ from pyspark.sql import functions as F
 
 from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast
 from fundlens.llm.components import connected_components
-from fundlens.llm.rows import map_arrow, with_text_columns
+from fundlens.llm.rows import map_arrow, name_package, with_text_columns
 from fundlens.session import ensure_checkpoint_dir
 
-BANDS, BAND_ROWS = 24, 5
+BANDS, BAND_ROWS = 30, 8
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.001, 20.0
 TOP = 65535
 # Centres that the members of a band bucket are compared with, in the first and the second round.
 CENTRES = (1, 8)
-# Then so many new centres, and so many times more in each further round, until no pair is left.
-MORE_CENTRES = 64
+# Sets of one bucket that are compared with each other in one task, and bytes of sets that a task takes.
+BLOCK_SETS, TASK_BYTES = 1000, 32 << 20
 # The estimate may be this much below the threshold: five standard errors of REGISTERS registers.
-MARGIN = 0.16
+MARGIN = 0.115
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -139,25 +139,63 @@ def _candidates(buckets: DataFrame, centres: int, groups: DataFrame | None) -> D
 
 
 def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(set_id, band, component, place) of the buckets whose members are in different groups.
+    """(set_id, band, component, size) of the buckets whose members are in different groups.
 
-    ``place`` spreads the members of a bucket by hash from 0 to their number. Buckets of two sets
-    are left out: the first round has compared them.
+    Buckets of two sets are left out: the first round has compared them.
     """
     rows = buckets.select("set_id", "band").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "set_id", "band", F.coalesce("component", "set_id").alias("component"))
     mixed = rows.groupBy("band").agg(
         F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    place = F.pmod(F.xxhash64("set_id", "band"), F.lit(1 << 30)) / F.lit(1 << 30) * F.col("size")
-    return rows.join(mixed.where("size > 2 AND low < high").select("band", "size"), "band").select(
-        "set_id", "band", "component", place.alias("place"))
-
-
-def _across(rest: DataFrame, end: int) -> DataFrame:
-    """(a, b): the sets placed before ``end`` with all members of their buckets that are in other groups."""
-    side = lambda df, s: df.select(F.col("set_id").alias(s), "band", F.col("component").alias(f"of_{s}"))
-    pairs = side(rest, "a").join(side(rest.where(F.col("place") < end), "b"), "band").where("of_a <> of_b")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return rows.join(mixed.where("size > 2 AND low < high").select("band", "size"), "band")
+
+
+def similar_pairs(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of the pairs of sets from different components that are ``percent`` similar."""
+    names, counts = np.unique(components, return_counts=True)
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    held, found = np.zeros(len(values), np.uint8), []
+    # Every such pair has a set outside the largest component.
+    for x in np.flatnonzero(components != names[counts.argmax()]):
+        own = flat[starts[x] : starts[x] + sizes[x]]
+        held[own] = 1
+        common = np.add.reduceat(held[flat], starts, dtype=np.int64)
+        held[own] = 0
+        good = (100 * common >= percent * (sizes + sizes[x] - common)) & (components != components[x])
+        found += [(x, y) for y in np.flatnonzero(good)]
+    return found
+
+
+def _across(rest: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """(a, b): sets of one bucket, but of different groups, that are similar by short hashes of their shingles.
+
+    Each member of a bucket is sent to a task once and compared there with the others. A bucket with many members is cut
+    into blocks, and every two blocks share a task; small buckets share tasks as well.
+    """
+    full = _full_sets(rest.select("set_id").distinct(), docs, sets, key, text, words, "binary").checkpoint()
+    rows = rest.join(full, "set_id")
+    tasks = rows.agg(F.sum(F.length("shingles"))).first()[0] // TASK_BYTES + 1
+    blocks = F.ceil(F.col("size") / BLOCK_SETS)
+    own = F.pmod(F.xxhash64("set_id"), blocks)
+    spread = rows.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))})
+    shared = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    dealt = spread.select("set_id", "band", "component", "shingles", F.when(
+        F.col("size") > BLOCK_SETS, shared).otherwise(F.pmod("band", F.lit(tasks))).alias("task"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("band")
+        ids, band, component = [table[c].to_numpy() for c in ("set_id", "band", "component")]
+        found = [np.frombuffer(s, np.uint32) for s in table["shingles"].to_pylist()]
+        pairs, edges = [], np.flatnonzero(np.diff(band)) + 1
+        for i, j in zip([0, *edges.tolist()], [*edges.tolist(), len(band)], strict=True):
+            pairs += [(ids[i + x], ids[i + y]) for x, y in similar_pairs(found[i:j], component[i:j], percent - 1)]
+        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+
+    name_package(docs)
+    return dealt.groupBy("task").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,19 +215,23 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(both, run, "a bigint, b bigint")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Pairs whose full sets are ``percent`` similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(
-        sets.select("set_id", "holder"), "set_id").select("set_id", F.col("holder").alias(key))
-    texts = docs.select(key, text).join(bounded_broadcast(wanted.drop("set_id").distinct(), BROADCAST_KEY_LIMIT), key, "left_semi")
+def _full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, kind: str) -> DataFrame:
+    """(set_id, shingles) of the wanted sets: whole hashes as an array, or their lower halves as ``binary``."""
+    holders = wanted.join(sets.select("set_id", "holder"), "set_id").select(F.col("holder").alias(key)).distinct()
+    texts = docs.select(key, text).join(bounded_broadcast(holders, BROADCAST_KEY_LIMIT), key, "left_semi")
 
     def compute(batch: list[bytes]) -> dict[str, object]:
         found = [shingle_set(t, words) for t in batch]
-        return {"set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64),
-                "shingles": [s.view(np.int64) for s in found]}
+        held = [s.astype(np.uint32).tobytes() for s in found] if kind == "binary" else [s.view(np.int64) for s in found]
+        return {"set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64), "shingles": held}
 
-    full = with_text_columns(texts, text, {"set_id": "bigint", "shingles": "array<bigint>"}, compute, keep=[])
-    full = full.dropDuplicates(["set_id"]).checkpoint()
+    return with_text_columns(texts, text, {"set_id": "bigint", "shingles": kind}, compute, keep=[]).dropDuplicates(["set_id"])
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Pairs whose full sets are ``percent`` similar."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    full = _full_sets(wanted, docs, sets, key, text, words, "array<bigint>").checkpoint()
     side = lambda s: full.select(F.col("set_id").alias(s), F.col("shingles").alias(f"s_{s}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     common = F.size(F.array_intersect("s_a", "s_b"))
@@ -206,7 +248,7 @@ def near_duplicates(
     similar (Jaccard); upper and lower case A-Z count as one. ``component_id`` is the smallest key
     that links lead to, and ``kept`` marks the document that has it. Equal sets are found by
     digest and enter the search once. Sets that share a band are compared unless links already join
-    them, so many sets that share bands without being similar cost the square of their number. A text without words (or null) is linked with nothing, and
+    them. A text without words (or null) is linked with nothing, and
     so is a row without a key, which is always kept. Rows that repeat a key share its component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -214,21 +256,18 @@ def near_duplicates(
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("registers").alias("registers")).checkpoint()
-    buckets, links, groups, tried = _buckets(sets).checkpoint(), None, None, None
+    buckets, links, groups = _buckets(sets).checkpoint(), None, None
     for centres in CENTRES:
         likely = _likely(_candidates(buckets, centres, groups), sets, percent).checkpoint()
         found = _confirmed(likely, docs, sets, key, text, words, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
-        tried = likely if tried is None else tried.unionByName(likely)
         groups = connected_components(links).checkpoint()
-    start, end = 0, MORE_CENTRES
-    while not (rest := _undecided(buckets, groups).where(F.col("place") >= start).checkpoint()).isEmpty():
-        likely = _likely(_across(rest, end).join(tried, ["a", "b"], "left_anti"), sets, percent).checkpoint()
+    rest = _undecided(buckets, groups).checkpoint()
+    if not rest.isEmpty():
+        likely = _across(rest, docs, sets, key, text, words, percent).checkpoint()
         if not likely.isEmpty():
             links = links.unionByName(_confirmed(likely, docs, sets, key, text, words, percent).checkpoint())
-            tried = tried.unionByName(likely)
             groups = connected_components(links).checkpoint()
-        start, end = end, end * MORE_CENTRES
     groups = groups.withColumnRenamed("node", "set_id")
     least = groups.join(sets.select("set_id", "holder"), "set_id").groupBy("component").agg(
         F.min("holder").alias("component_id"))
