@@ -18,10 +18,25 @@ from fundlens.llm.sharding import assign_shards
 from fundlens.session import fresh_dir
 
 
+NEEDED = ("doc_id", "text", "source")
+OWN = "_own_columns"
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that operators don't need in one, so that names can't clash."""
+    own = [c for c in docs.columns if c not in NEEDED]
+    return docs.select(*[c for c in NEEDED if c in docs.columns], F.struct(F.lit(True).alias(OWN), *own).alias(OWN))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``found`` with the columns and values that they have in ``docs``."""
+    return found.select(*[F.col(c) if c in NEEDED else F.col(OWN)[c].alias(c) for c in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_scores(docs, labels).where("kept").select(*docs.columns)
+    return _unpacked(quality_scores(_packed(docs), labels).where("kept"), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,16 +53,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that do not repeat the benchmark."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return mark_contamination(docs, benchmark).where("NOT contaminated").select(*docs.columns)
+    return _unpacked(mark_contamination(_packed(docs), benchmark).where("NOT contaminated"), docs)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, in the order in which the sources keep their target weights."""
-    return mix_sources(docs).orderBy("position").select(*docs.columns)
+    return _unpacked(mix_sources(_packed(docs)).orderBy("position"), docs)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the shard they belong to; mix_file and mix_row give their mixed order."""
+    """All documents with the shard they belong to; mix_file and mix_row give their mixed order.
+
+    Own columns with the names of added ones are replaced.
+    """
     try:
         place = docs.select("*", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
     except AnalysisException:  # not read from files: there is no stored order to keep
