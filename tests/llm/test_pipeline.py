@@ -9,19 +9,22 @@ import pytest
 import corpus_pipeline
 from tests.conftest import data_dir
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, shard string"
+# The last columns have names that operators use for their own results.
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string, n_words string, items string, position string"
 
 
 @pytest.mark.parametrize("name", [n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_and_empty_tables(spark, name):
     root, stage = os.path.join(data_dir(), "sf0.001"), dict(corpus_pipeline.STAGES)[name]
     # Made-up rows: nulls, empty and repeated texts, a repeated row, a column that a stage adds.
-    rows = [(1, None, None, None, None, "x"), (2, "", "en", "a", 0, None), (3, "w " * 40000, "en", "a", 80000, "x")]
-    rows += [(i, " ".join(f"word{i * k % 97}" for k in range(1, 90)), "en", "ab"[i % 2], 5, "x") for i in (5, 6, 6, 7)]
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), (3, "w " * 40000, "en", "a", 80000)]
+    rows += [(i, " ".join(f"word{i * k % 97}" for k in range(1, 90)), "en", "ab"[i % 2], 5) for i in (5, 6, 6, 7)]
+    rows = [(*r, "own", None, "own", "own") for r in rows]
     for docs in (spark.createDataFrame(rows, COLUMNS), spark.createDataFrame([], COLUMNS)):
         found = stage(spark, docs, root)
         if name != "sharding":
             assert found.columns == docs.columns
+            assert all((r["score"], r["n_words"], r["items"], r["position"]) == ("own", None, "own", "own") for r in found.collect())
         kept = [r["doc_id"] for r in found.collect()]
         assert set(kept) <= {r[0] for r in rows} and len(kept) <= docs.count()
         if name in ("mixing sources", "sharding"):
