@@ -26,8 +26,6 @@ BANDS, BAND_ROWS = 30, 8
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE = 1.001, 20.0
 TOP = 65535
-# Centres that the members of a band bucket are compared with, in the first and the second round.
-CENTRES = (1, 8)
 # Sets of one bucket that are compared with each other in one task, and bytes of sets that a task takes.
 BLOCK_SETS, TASK_BYTES = 1000, 32 << 20
 # The estimate may be this much below the threshold: five standard errors of REGISTERS registers.
@@ -119,23 +117,11 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return rows.select("set_id", "band").join(weight, "set_id")
 
 
-def _candidates(buckets: DataFrame, centres: int, groups: DataFrame | None) -> DataFrame:
-    """(a, b): each set with the heaviest sets of its buckets, unless ``groups`` has joined them.
-
-    A bucket is split by hash into ``centres`` parts and the heaviest set of each is a centre, so
-    its pairs grow with its size, not with its square.
-    """
-    part = F.pmod(F.xxhash64("set_id", "band"), F.lit(centres))
-    top = buckets.groupBy("band", part.alias("part")).agg(F.max("weight").alias("weight"))
-    heaviest = buckets.withColumn("part", part).join(top, ["band", "part", "weight"]).groupBy(
-        "band", "part").agg(F.min("set_id").alias("b")).drop("part")
-    pairs = buckets.select(F.col("set_id").alias("a"), "band").join(heaviest, "band").where("a <> b")
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    if groups is None:
-        return pairs
-    of = lambda s: groups.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}"))
-    apart = F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    return pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
+def _candidates(buckets: DataFrame) -> DataFrame:
+    """(a, b): each set with the heaviest set of each of its buckets."""
+    top = buckets.groupBy("band").agg(F.max(F.struct("weight", "set_id")).alias("top")).select("band", F.col("top.set_id").alias("b"))
+    pairs = buckets.select(F.col("set_id").alias("a"), "band").join(top, "band").where("a <> b")
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -150,31 +136,36 @@ def _undecided(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(mixed.where("size > 2 AND low < high").select("band", "size"), "band")
 
 
-def similar_pairs(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Places of the pairs of sets from different components that are ``percent`` similar."""
-    names, counts = np.unique(components, return_counts=True)
+def joining_pairs(sets: list[np.ndarray], components: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Places of pairs of sets that are ``percent`` similar and join components.
+
+    Pairs inside a component, also one joined by an earlier pair, are left out.
+    """
+    names, components, counts = np.unique(components, return_inverse=True, return_counts=True)
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
     held, found = np.zeros(len(values), np.uint8), []
-    # Every such pair has a set outside the largest component.
-    for x in np.flatnonzero(components != names[counts.argmax()]):
+    # Every pair from different components has a set outside the largest one.
+    for x in np.flatnonzero(components != counts.argmax()):
         own = flat[starts[x] : starts[x] + sizes[x]]
         held[own] = 1
         common = np.add.reduceat(held[flat], starts, dtype=np.int64)
         held[own] = 0
-        good = (100 * common >= percent * (sizes + sizes[x] - common)) & (components != components[x])
-        found += [(x, y) for y in np.flatnonzero(good)]
+        good = np.flatnonzero((100 * common >= percent * (sizes + sizes[x] - common)) & (components != components[x]))
+        joined, first = np.unique(components[good], return_index=True)
+        found += [(x, y) for y in good[first]]
+        components[np.isin(components, joined)] = components[x]
     return found
 
 
 def _across(rest: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """(a, b): sets of one bucket, but of different groups, that are similar by short hashes of their shingles.
+    """(a, b): links between sets of one bucket that join all groups which links join there.
 
     Each member of a bucket is sent to a task once and compared there with the others. A bucket with many members is cut
     into blocks, and every two blocks share a task; small buckets share tasks as well.
     """
-    full = _full_sets(rest.select("set_id").distinct(), docs, sets, key, text, words, "binary").checkpoint()
+    full = _full_sets(rest.select("set_id").distinct(), docs, sets, key, text, words, packed=True).checkpoint()
     rows = rest.join(full, "set_id")
     tasks = rows.agg(F.sum(F.length("shingles"))).first()[0] // TASK_BYTES + 1
     blocks = F.ceil(F.col("size") / BLOCK_SETS)
@@ -187,10 +178,10 @@ def _across(rest: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: s
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("band")
         ids, band, component = [table[c].to_numpy() for c in ("set_id", "band", "component")]
-        found = [np.frombuffer(s, np.uint32) for s in table["shingles"].to_pylist()]
+        found = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         pairs, edges = [], np.flatnonzero(np.diff(band)) + 1
         for i, j in zip([0, *edges.tolist()], [*edges.tolist(), len(band)], strict=True):
-            pairs += [(ids[i + x], ids[i + y]) for x, y in similar_pairs(found[i:j], component[i:j], percent - 1)]
+            pairs += [(ids[i + x], ids[i + y]) for x, y in joining_pairs(found[i:j], component[i:j], percent)]
         a, b = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
@@ -215,23 +206,25 @@ def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return map_arrow(both, run, "a bigint, b bigint")
 
 
-def _full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, kind: str) -> DataFrame:
-    """(set_id, shingles) of the wanted sets: whole hashes as an array, or their lower halves as ``binary``."""
+def _full_sets(wanted: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int,
+               packed: bool = False) -> DataFrame:
+    """(set_id, shingles) of the wanted sets, as an array of hashes or packed in one binary value."""
     holders = wanted.join(sets.select("set_id", "holder"), "set_id").select(F.col("holder").alias(key)).distinct()
     texts = docs.select(key, text).join(bounded_broadcast(holders, BROADCAST_KEY_LIMIT), key, "left_semi")
 
     def compute(batch: list[bytes]) -> dict[str, object]:
         found = [shingle_set(t, words) for t in batch]
-        held = [s.astype(np.uint32).tobytes() for s in found] if kind == "binary" else [s.view(np.int64) for s in found]
+        held = [s.tobytes() if packed else s.view(np.int64) for s in found]
         return {"set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in found], np.uint64).view(np.int64), "shingles": held}
 
+    kind = "binary" if packed else "array<bigint>"
     return with_text_columns(texts, text, {"set_id": "bigint", "shingles": kind}, compute, keep=[]).dropDuplicates(["set_id"])
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Pairs whose full sets are ``percent`` similar."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    full = _full_sets(wanted, docs, sets, key, text, words, "array<bigint>").checkpoint()
+    full = _full_sets(wanted, docs, sets, key, text, words).checkpoint()
     side = lambda s: full.select(F.col("set_id").alias(s), F.col("shingles").alias(f"s_{s}"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
     common = F.size(F.array_intersect("s_a", "s_b"))
@@ -256,18 +249,14 @@ def near_duplicates(
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(key).alias("holder"), F.first("n_shingles").alias("n_shingles"),
         F.first("bands").alias("bands"), F.first("registers").alias("registers")).checkpoint()
-    buckets, links, groups = _buckets(sets).checkpoint(), None, None
-    for centres in CENTRES:
-        likely = _likely(_candidates(buckets, centres, groups), sets, percent).checkpoint()
-        found = _confirmed(likely, docs, sets, key, text, words, percent).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).checkpoint()
+    buckets = _buckets(sets).checkpoint()
+    likely = _likely(_candidates(buckets), sets, percent).checkpoint()
+    links = _confirmed(likely, docs, sets, key, text, words, percent).checkpoint()
+    groups = connected_components(links).checkpoint()
     rest = _undecided(buckets, groups).checkpoint()
     if not rest.isEmpty():
-        likely = _across(rest, docs, sets, key, text, words, percent).checkpoint()
-        if not likely.isEmpty():
-            links = links.unionByName(_confirmed(likely, docs, sets, key, text, words, percent).checkpoint())
-            groups = connected_components(links).checkpoint()
+        links = links.unionByName(_across(rest, docs, sets, key, text, words, percent).checkpoint())
+        groups = connected_components(links).checkpoint()
     groups = groups.withColumnRenamed("node", "set_id")
     least = groups.join(sets.select("set_id", "holder"), "set_id").groupBy("component").agg(
         F.min("holder").alias("component_id"))
