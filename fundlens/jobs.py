@@ -26,7 +26,7 @@ from fundlens.operators import (
     series,
     valuation,
 )
-from fundlens.plans import clean_store, client_service, live_view, loads, month_close, report_production
+from fundlens.plans import bucketed, clean_store, client_service, live_view, loads, month_close, report_production
 from fundlens.schema import TABLES
 from fundlens.session import ensure_checkpoint_dir, fresh_dir
 from fundlens.sources import storage
@@ -42,6 +42,8 @@ REPORT_DATE = dt.date(2025, 1, 31)
 SEED = 20250228
 # Loads after this instant are "new" for the incremental NAV refresh.
 REFRESH_CHECKPOINT = dt.datetime(2025, 2, 25, 0, 0, 0)
+# Buckets of the stored positions and prices, enough for about 3 GB of positions.
+NAV_BUCKETS = 16
 # The readers' view is compared before and after the rows loaded from here on.
 LOAD_CUTOFF = dt.datetime(2025, 1, 1)
 # Access-path examples: the largest fund over December, a client over the whole period.
@@ -102,6 +104,11 @@ def daily_nav_publish(spark: SparkSession, root: str) -> DataFrame:
     return loads.publish_daily_nav(_lines(spark, root), fresh_dir(spark, "daily_nav"))
 
 
+def bucketed_daily_nav(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The valuation over stored buckets; a lasting ``store`` folder keeps them for later calls."""
+    return bucketed.bucketed_daily_nav(spark, _t(spark, root, NAV_TABLES), store or fresh_dir(spark, "buckets"), NAV_BUCKETS)
+
+
 def nav_incremental_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Refresh the NAV store; with a ``store`` folder, from where its last refresh ended."""
     work = store or fresh_dir(spark, "nav_refresh")

@@ -65,3 +65,15 @@ def test_top_holdings_limit_each_group_before_the_shuffle(spark, root):
     assert physical.count("WindowGroupLimit") == 2
     assert physical.count("Exchange") - physical.count("BroadcastExchange") == 1
     assert "row_number(), 10, Partial" in text and "row_number(), 10, Final" in text
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, root, scratch):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = jobs.bucketed_daily_nav(spark, root, scratch)
+        assert "SortMergeJoin" in plan_text(found) and "hashpartitioning" not in plan_text(found)
+        assert "hashpartitioning" in plan_text(jobs.daily_nav(spark, root))
+        assert found.exceptAll(jobs.daily_nav(spark, root)).isEmpty() and found.count() == jobs.daily_nav(spark, root).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

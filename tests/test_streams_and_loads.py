@@ -19,7 +19,7 @@ from fundlens.plans import loads
 from fundlens.schema import TABLES
 from fundlens.sources import storage
 from fundlens.sources.tables import SchemaMismatch, read_table, read_tables
-from fundlens.streaming import feeds
+from fundlens.streaming import feeds, intake
 from tests.conftest import as_bag, data_dir
 
 
@@ -219,3 +219,34 @@ def test_identity_start_is_above_stored_ids(spark, root):
     top = pos.agg(F.max("position_id")).first()[0]
     ids = [r.new_id for r in out.select("new_id").collect()]
     assert min(ids) == top + 1 and len(set(ids)) == len(ids) == max(ids) - top
+
+
+def test_the_lake_takes_each_delivery_once_and_shows_whole_runs_only(spark, root, scratch, monkeypatch):
+    tables, incoming, store = read_tables(spark, root, ["positions", "prices"]), f"{scratch}/incoming", f"{scratch}/lake"
+
+    def arrive(rest: int) -> None:
+        for name, df in tables.items():
+            df.where(F.pmod(TABLES[name].id_column, F.lit(2)) == rest).coalesce(2).write.mode("append").parquet(f"{incoming}/{name}")
+
+    run = lambda name: {r.table_name: r for r in intake.lake_intake(spark, incoming, store, list(tables), name).collect()}
+    seen = lambda: {name: intake.read_lake(spark, store, name).count() for name in tables}
+    arrive(0)
+    first = run("first")
+    assert seen() == {n: r.stored_rows for n, r in first.items()} == {n: r.row_count for n, r in first.items()}
+    assert run("idle") == {}
+    arrive(1)
+    land = intake._land
+
+    def stops(spark, incoming, store, name):
+        if name == "prices":
+            raise RuntimeError("stopped")
+        land(spark, incoming, store, name)
+
+    monkeypatch.setattr(intake, "_land", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("second")
+    assert seen() == {n: r.stored_rows for n, r in first.items()}
+    monkeypatch.setattr(intake, "_land", land)
+    assert set(run("second")) == set(tables)
+    for name, df in tables.items():
+        assert as_bag(intake.read_lake(spark, store, name).collect()) == as_bag(df.collect())
