@@ -145,23 +145,16 @@ def current_holdings(
     ).select(*HOLDING_COLUMNS, "fx_matched")
 
 
-# Reference SQL of the valuation's views reads the valued lines from a table ``nav_lines``, which the
-# tests work out row by row in exact decimals.
+# Reference SQL reads valued lines from two tables that the tests work out row by row in exact decimals:
+# ``nav_lines`` has every line, ``rated_lines`` one for each position and price, at the rate that counts.
 DAILY_NAV_SQL = f"SELECT {', '.join(NAV_COLUMNS)} FROM nav_lines"
 
 
 def holdings_sql(positions: str, prices: str, more: str = "") -> str:
-    """Valued lines of resolved positions and prices; ``more`` lists further columns of both."""
+    """The lines of resolved positions and prices; ``more`` lists further columns of p, pr or the line v."""
     return f"""
-SELECT p.fund_id, p.instrument_id, p.position_date, p.quantity, pr.close_price,
-       pr.currency AS price_currency, CAST(COALESCE(fx.rate, 1) AS DECIMAL(18,8)) AS fx_to_usd,
-       CAST(ROUND(p.quantity * pr.close_price * COALESCE(fx.rate, 1), 2) AS DECIMAL(20,2)) AS nav_usd{more}
-FROM ({positions}) p
-JOIN ({prices}) pr ON pr.instrument_id = p.instrument_id AND pr.price_date = p.position_date
-LEFT JOIN (SELECT rate_date, from_currency, arg_max(rate, fx_rate_id) AS rate FROM fx_rates
-           WHERE to_currency = 'USD' GROUP BY ALL) fx
-  ON fx.from_currency = pr.currency AND fx.rate_date = p.position_date
-WHERE p.fund_id IN (SELECT fund_id FROM funds) AND p.instrument_id IN (SELECT instrument_id FROM instruments)
+SELECT {', '.join(f'v.{c}' for c in HOLDING_COLUMNS)}{more}
+FROM rated_lines v JOIN ({positions}) p USING (position_id) JOIN ({prices}) pr USING (price_id)
 """
 
 

@@ -50,23 +50,23 @@ def valued_lines(con: duckdb.DuckDBPyConnection) -> pa.Table:
 
     funds = by(1, "funds", "fund_id", "fund_code", "fund_name")
     instruments = by(1, "instruments", "instrument_id", "ticker", "instrument_name", "asset_class")
-    prices = by(2, "prices", "instrument_id", "price_date", "close_price", "currency")
-    rates = by(3, "fx_rates", "from_currency", "rate_date", "to_currency", "rate")
+    prices = by(2, "prices", "instrument_id", "price_date", "close_price", "currency", "price_id")
+    rates = by(3, "fx_rates", "from_currency", "rate_date", "to_currency", "rate", "fx_rate_id")
     cent, lines = decimal.Decimal("0.01"), []
     with decimal.localcontext(prec=60):
         for pid, fund, inst, day, quantity in rows("positions", "position_id", "fund_id", "instrument_id", "position_date", "quantity"):
-            for (code, fund_name), (ticker, name, kind), (price, currency) in itertools.product(
+            for (code, fund_name), (ticker, name, kind), (price, currency, price_id) in itertools.product(
                     funds.get((fund,), []), instruments.get((inst,), []), prices.get((inst, day), [])):
-                for (rate,) in rates.get((currency, day, "USD"), [(None,)]):
+                for rate, rate_id in rates.get((currency, day, "USD"), [(None, None)]):
                     used = decimal.Decimal(1) if rate is None else rate
                     value = None if quantity is None or price is None else (quantity * price * used).quantize(cent, decimal.ROUND_HALF_UP)
-                    lines.append((pid, fund, inst, code, fund_name, day, ticker, name, kind, quantity, price, currency, rate is not None, used, value))
+                    lines.append((pid, fund, inst, code, fund_name, day, ticker, name, kind, quantity, price, currency, rate is not None, used, value, price_id, rate_id))
     number, text = pa.int64(), pa.string()
     schema = pa.schema([
         ("position_id", number), ("fund_id", number), ("instrument_id", number), ("fund_code", text), ("fund_name", text),
         ("position_date", pa.date32()), ("ticker", text), ("instrument_name", text), ("asset_class", text),
         ("quantity", pa.decimal128(20, 6)), ("close_price", pa.decimal128(18, 6)), ("price_currency", text),
-        ("fx_matched", pa.bool_()), ("fx_to_usd", pa.decimal128(18, 8)), ("nav_usd", pa.decimal128(20, 2))])
+        ("fx_matched", pa.bool_()), ("fx_to_usd", pa.decimal128(18, 8)), ("nav_usd", pa.decimal128(20, 2)), ("price_id", number), ("fx_rate_id", number)])
     return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in lines], schema)
 
 
@@ -76,6 +76,12 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
     con.register("valued", valued_lines(con))
     con.execute("CREATE TABLE nav_lines AS SELECT * FROM valued")
+    con.execute("""
+        CREATE TABLE rated_lines AS
+        SELECT DISTINCT position_id, price_id, fund_id, instrument_id, position_date, quantity, close_price, price_currency,
+               fx_matched, fx_to_usd, nav_usd
+        FROM (SELECT *, max(fx_rate_id) OVER (PARTITION BY position_id, price_id) AS last_rate FROM nav_lines)
+        WHERE fx_rate_id IS NOT DISTINCT FROM last_rate""")
     return con
 
 
