@@ -12,9 +12,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundlens.functions.common import bounded_broadcast
 from fundlens.session import ensure_checkpoint_dir
 
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Kept terms, a few dozen bytes each, up to which they are sent to every executor instead of shuffled.
+KEPT_LIMIT = 1_000_000
 # Shares are whole billionths.
 UNIT = 1_000_000_000
 
@@ -28,11 +31,15 @@ def _read(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
 
 
 def _term_counts(read: DataFrame, min_docs: int) -> DataFrame:
-    """(lang, source, term, n): the sparse count vector of each source over its language's kept terms."""
-    each = lambda terms, *of: read.select(*of, F.explode(terms).alias("term")).where("term <> ''").groupBy(*of, "term").agg(
-        F.count(F.lit(1)).alias("n"))
-    kept = each(F.array_distinct("terms"), "lang").where(F.col("n") >= min_docs).drop("n")
-    return each(F.col("terms"), "lang", "source").join(kept, ["lang", "term"])
+    """(lang, source, term, n): the sparse count vector of each source over its language's kept terms.
+
+    Most terms are rare, so the others are found first and only those are counted by source.
+    """
+    terms = lambda c, *of: read.select(*of, F.explode(c).alias("term")).where("term <> ''")
+    held = terms(F.array_distinct("terms"), "lang").groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n"))
+    kept = held.where(F.col("n") >= min_docs).drop("n").checkpoint()
+    return terms(F.col("terms"), "lang", "source").join(bounded_broadcast(kept, KEPT_LIMIT), ["lang", "term"]).groupBy(
+        "lang", "source", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _share(n: str, size: str) -> Column:
