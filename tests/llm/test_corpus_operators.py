@@ -167,28 +167,38 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_repeated_runs_of_lines_lose_their_later_copies(spark):
     rng = random.Random(4)
-    texts = {i: "\n".join(rng.choices("abcdefgh", k=rng.randint(0, 14)) + [""] * (i % 2)) for i in range(60)}
-    rows = line_dedup.drop_repeated_lines(frame(spark, texts.items()), min_lines=3).collect()
-    seen, expected = set(), {}
+    line = lambda: rng.choice(["a", "b", "c c", "d d d", "e e e e e e", "f", ""])
+    texts = {i: "\n".join(line() for _ in range(rng.randint(0, 14))) for i in range(60)}
+    rows = line_dedup.drop_repeated_lines(frame(spark, texts.items()), min_words=5).collect()
+    first, expected = {}, {}
     for i, t in texts.items():
         lines, gone = t.split("\n"), set()
-        full = [k for k, x in enumerate(lines) if x.strip()]
-        for k in range(len(full) - 2):
-            run = tuple(lines[j] for j in full[k:k + 3])
-            if run in seen:
-                gone.update(full[k:k + 3])
-            seen.add(run)
+        full = [k for k, x in enumerate(lines) if x]
+        for a, b in itertools.combinations_with_replacement(range(len(full)), 2):
+            run = tuple(lines[k] for k in full[a:b + 1])
+            words = [len(x.split()) for x in run]
+            if sum(words) >= 5 and (sum(words[1:]) < 5 or sum(words[:-1]) < 5):
+                at, end = first.setdefault(run, (i, full[b]))
+                if at != i or full[a] > end:
+                    gone.update(range(full[a], full[b] + 1))
         expected[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
     assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in rows} == expected
 
 
-def test_a_long_line_repeats_without_its_neighbours(spark):
+def test_long_repeated_runs_are_deleted_whole_and_short_ones_stay(spark):
     rng = random.Random(9)
     long, short = " ".join(made_up(rng, 51)), " ".join(made_up(rng, 50))
-    texts = {1: f"a\n{long}\nb\n{short}", 2: f"c\n{long}\nd", 3: long, 4: f"e\n{short}\nf", 5: short}
+    run = "\n".join(" ".join(made_up(rng, n)) for n in (9, 20, 1, 3, 30, 2, 1))
+    texts = {1: f"a\n{long}\nb\n{short}\nYes\nNo", 2: f"c\n{long}\nd\nYes\nNo", 3: long, 4: f"e\n{short}\nf", 5: short,
+             6: f"g\n{run}\nh", 7: f"i\n{run}\n\nj", 8: "\n".join(["k " * 30] * 3 + ["l"])}
     rows = line_dedup.drop_repeated_lines(frame(spark, texts.items())).collect()
-    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in rows} == {
-        1: (texts[1], 0), 2: ("c\nd", 1), 3: ("", 1), 4: (texts[4], 0), 5: (short, 0)}
+    assert {r["doc_id"]: r["text"] for r in rows} == texts | {2: "c\nd\nYes\nNo", 3: "", 7: "i\n\nj"}
+
+
+def test_time_does_not_explode_with_the_lines_of_a_text(spark):
+    texts = spark.range(2).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 100000), i -> concat('line ', i)), '\n') AS text")
+    rows = line_dedup.drop_repeated_lines(texts).selectExpr("doc_id", "n_removed", "length(text) AS n").orderBy("doc_id").collect()
+    assert [r["n_removed"] for r in rows] == [0, 100000] and rows[1]["n"] == 0
 
 
 def test_quality_statistics_and_verdict(spark):
