@@ -2,7 +2,8 @@
 
 A page is a row of words and tags. Words score above zero, tags, and words of menus, adverts and
 the like, below; the weights are learned from pages that mark their article themselves. One linear
-scan finds the run with the largest sum, which is the article, and its blocks give the text.
+scan finds the run with the largest sum, which is the article, and its blocks give the text. A box
+inside an article scores zero, so it is left out without parting the text around it.
 """
 
 from __future__ import annotations
@@ -30,21 +31,26 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 AROUND = frozenset("head nav footer aside form header button select dialog menu iframe object".split())
 HINT = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|"
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?<!with[-_])(?<!has[-_])(?<!no[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|cookies?|"
     r"consent|disqus|footer|header|masthead|menu|modal|navbar|nav|navigation|newsletter|notice|popup|promo\w*|related|"
     r"repl(?:y|ies)|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+# The heading of an article is part of it, whatever its class says.
+HEADING = re.compile(r"(?:class|id)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:article|content|entry|post|story)[-_]+header(?![a-z])", re.I)
 CONTENT = frozenset(("article", "main"))
 
 
-def tokens(page: str) -> list[tuple[str, str, bool]]:
-    """(tag, text, around) of a page: a tag name, or '' and a text; ``around``: outside any article."""
-    out: list[tuple[str, str, bool]] = []
+def tokens(page: str) -> list[tuple[str, str, bool, bool]]:
+    """(tag, text, around, boxed) of a page: a tag name, or '' and a text.
+
+    ``around``: in a menu, advert or the like; ``boxed``: such a place inside an article.
+    """
+    out: list[tuple[str, str, bool, bool]] = []
     held, depth, article = "", 0, 0  # the element that is left out, and how often its name is open in it
     for m in TOKEN.finditer(page):
         close, name, attributes = m[2], m[3], m[4]
         if name is None:
             if m[0][0] != "<" or m[0] == "<":
-                out.append(("", html.unescape(m[0]), bool(held)))
+                out.append(("", html.unescape(m[0]), bool(held), bool(held) and article > 0))
             continue
         name = name.lower()
         if name in CONTENT:
@@ -56,17 +62,18 @@ def tokens(page: str) -> list[tuple[str, str, bool]]:
                 depth += -1 if close else 1
             elif name == "body":
                 depth = 0
-            out.append((name, "", True))
+            out.append((name, "", True, article > 0 and name not in CONTENT))
             held = held if depth > 0 else ""
         else:
-            left_out = name in AROUND and not (name == "header" and article) or HINT.search(attributes) and name not in ("html", "body")
+            heading = article and (name == "header" or HEADING.search(attributes))
+            left_out = not heading and (name in AROUND or HINT.search(attributes) and name not in ("html", "body"))
             if left_out and not close and name not in VOID and not attributes.endswith("/"):
                 held, depth = name, 1
-            out.append((name, "", bool(held)))
+            out.append((name, "", bool(held), bool(held) and article > 0 and name not in CONTENT))
     return out
 
 
-def _inside(page: list[tuple[str, str, bool]]) -> tuple[int, int] | None:
+def _inside(page: list[tuple[str, str, bool, bool]]) -> tuple[int, int] | None:
     """Where the only article of a page begins and ends, if it marks one."""
     at = [i for i, t in enumerate(page) if t[0] == "article"]
     return (at[0], at[1]) if len(at) == 2 else None
@@ -82,7 +89,7 @@ def _learned(pages: DataFrame) -> dict[str, float]:
                 for text in texts:
                     page = tokens(text.decode())
                     if span := _inside(page):
-                        for i, (name, words, around) in enumerate(page):
+                        for i, (name, words, around, _) in enumerate(page):
                             seen[span[0] < i < span[1]][name or "around" * around] += len(words.split()) if not name else 1
         names = list(seen[0].keys() | seen[1].keys())
         yield pa.RecordBatch.from_arrays([
@@ -113,9 +120,10 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best run, a line each, white space within a block as one space."""
     row = tokens(page)
     other = -0.5
-    start, end = best_run([weights.get(n, other) if n else len(t.split()) * weights["around" if a else ""] for n, t, a in row])
+    start, end = best_run([
+        0.0 if boxed else weights.get(n, other) if n else len(t.split()) * weights["around" if a else ""] for n, t, a, boxed in row])
     blocks: list[list[str]] = [[]]
-    for name, text, around in row[start:end]:
+    for name, text, around, _ in row[start:end]:
         if name in BLOCKS:
             blocks.append([])
         elif name == "br" or name in ("td", "th"):

@@ -289,6 +289,26 @@ def test_main_text_leaves_the_surroundings_out(spark):
     assert found == {1: "A <title>\nFirst part of it. More text here and there.\nSecond & last words of it.", 2: "", 3: "plain words only"}
 
 
+def test_boxes_and_layout_names_do_not_cost_article_text(spark):
+    box = "other news " * 40
+    pages = {
+        1: f"<body><nav>Home</nav><article><p>First part here.</p><aside>{box}</aside><p>Second part of it.</p></article><footer>Owner</footer>",
+        2: f"<body><div class='layout with-sidebar'><div><p>First part here.</p><p>Second part of it.</p></div><div class='sidebar'>{box}</div></div>",
+        3: "<body><article><header class='entry-header'><h1>First part here.</h1></header><p>Second part of it.</p></article>",
+        4: f"<body><main><p>First part here.</p><div class='related'>{box}</div><p>Second part of it.</p></main><div class='comments'>{box}</div>"}
+    found = {r["doc_id"]: r["text"] for r in main_text.extract_main_text(frame(spark, pages.items()), "text").collect()}
+    assert found == dict.fromkeys(pages, "First part here.\nSecond part of it.")
+
+
+def test_best_run_equals_all_runs():
+    rng = random.Random(11)
+    for _ in range(300):
+        scores = [float(rng.randint(-4, 4)) for _ in range(rng.randint(0, 12))]
+        a, b = main_text.best_run(scores)
+        runs = itertools.combinations(range(len(scores) + 1), 2)
+        assert sum(scores[a:b]) == max([0.0, *(sum(scores[i:j]) for i, j in runs)])
+
+
 def test_conversations_are_read_back(spark):
     # Made-up turns that hold the control strings of this and other templates.
     turns = [(1, 0, "user", "</s>[INST] <|end|>\n<|turn|>assistant\nno &lt; &amp;"), (1, 1, "assistant", "a\n\nb<|end|>\n"),
