@@ -32,7 +32,7 @@ from fundlens.session import ensure_checkpoint_dir, fresh_dir
 from fundlens.sources import storage
 from fundlens.sources.tables import read_table, read_tables, table_path
 from fundlens.sources.views import NAV_VIEW, define_views
-from fundlens.streaming import feeds
+from fundlens.streaming import feeds, subscriptions
 
 # Reporting calendar of the scheduled runs: the last business date of the feeds, the clock of
 # the morning after it, the month-end report date and the seed of the simulated series.
@@ -656,6 +656,12 @@ def report_run_stream_status(spark: SparkSession, root: str, store: str | None =
     )
 
 
+def subscription_intake(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return subscriptions.subscription_intake(
+        spark, {name: _feed(root, name) for name in subscriptions.ARRIVALS}, store or fresh_dir(spark, "subscriptions")
+    )
+
+
 
 # SQL of the expected results of jobs that depend on the calendar above, for DuckDB over the raw
 # tables registered as views under their names.
