@@ -394,6 +394,7 @@ def test_lines_of_a_widely_held_fund_are_shared_out_between_tasks(spark):
     restated = reporting.nav_in_client_currency(lines, subs, clients, funds, fx, DAY)
     assert restated.count() == 50 * 5  # once for each currency and rate, not for each client
     for found, rows in (
+        (reporting.client_report_lines(lines, subs, clients, funds, DAY), 200_000),
         (reporting.client_report_lines(restated, subs, clients, funds, DAY, with_currency=True), 250_000),
     ):
         tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
