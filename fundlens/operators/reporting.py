@@ -356,28 +356,15 @@ def fund_nav_client_currency(
 ) -> DataFrame:
     """Each client's funds' daily NAV in the client's preferred currency.
 
-    ``daily`` is ``fund_nav_daily``: fund NAV is totalled once per fund and day, and only then
-    given to every active subscriber of the fund, so the valuation work does not multiply by the
-    number of subscribers. The day's direct rate to USD of the client's currency converts it;
-    there is no fallback rate (USD alone is 1), so a missing rate gives a NULL ``nav_client``.
-    The join of subscriptions with fund days is left to adaptive execution: it broadcasts the
-    fund days when they are small at run time and otherwise splits a widely held fund's
-    partition between tasks.
+    ``daily`` is ``fund_nav_daily``: fund NAV is totalled once per fund and day and restated once for
+    each currency that the fund's subscribers prefer. Only then is it given to every active
+    subscriber, so neither valuation nor conversion multiplies by the number of subscribers.
     """
-    act = _active_with_client(subs, clients, funds).select("client_id", "fund_id", "preferred_currency")
-    fx = bounded_broadcast(usd_rates(fx_rates))
-    j = act.join(daily.select("fund_id", "position_date", "nav_usd"), "fund_id").join(
-        fx,
-        (F.col("preferred_currency") == fx.rate_currency) & (F.col("position_date") == fx.rate_date),
-        "left",
-    )
-    rate = F.coalesce(
-        F.col("fx_rate"), F.when(F.col("preferred_currency") == "USD", F.lit(1).cast(RATE))
-    ).cast(RATE)
-    return j.select(
-        "client_id", "fund_id", "position_date", "preferred_currency", "nav_usd", rate.alias("rate"),
-        divide_round(F.col("nav_usd"), 2, rate, 8, 2, MONEY_SUM).alias("nav_client"),
-    )
+    act = _active_with_client(subs, clients, funds).select("subscription_id", "client_id", "fund_id", "preferred_currency")
+    restated = _in_preferred_currencies(daily.select("fund_id", "position_date", "nav_usd"), act, fx_rates, MONEY_SUM)
+    return _to_subscribers(
+        _with_currency_key(restated), _with_currency_key(act).drop("preferred_currency"), ["fund_id", "_currency"]
+    ).select("client_id", "fund_id", "position_date", "preferred_currency", "nav_usd", "rate", "nav_client")
 
 
 FUND_NAV_CLIENT_CURRENCY_SQL = """

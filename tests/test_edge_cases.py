@@ -393,9 +393,11 @@ def test_lines_of_a_widely_held_fund_are_shared_out_between_tasks(spark):
     fx = table(spark, "fx_rates", [(1, DAY, "USD", "USD", D(1)), (2, DAY, "USD", "USD", D(2)), (3, DAY, "EUR", "USD", D(4))])
     restated = reporting.nav_in_client_currency(lines, subs, clients, funds, fx, DAY)
     assert restated.count() == 50 * 5  # once for each currency and rate, not for each client
+    daily = lines.limit(1)
     for found, rows in (
         (reporting.client_report_lines(lines, subs, clients, funds, DAY), 200_000),
         (reporting.client_report_lines(restated, subs, clients, funds, DAY, with_currency=True), 250_000),
+        (reporting.fund_nav_client_currency(daily, subs, clients, funds, fx), 5000),
     ):
         tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(tasks) == rows and max(tasks) < rows / 2
