@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast, ts_literal
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast, dealt_by, ts_literal
 from fundlens.schema import FLAG_RANGE, NOW, TABLES, TableSpec
 from fundlens.session import ensure_checkpoint_dir
 
@@ -120,9 +120,10 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, key_columns, key_value, row_count) for every key value held by 2+ rows."""
     parts = []
     for name, df in tables.items():
-        spec = TABLES[name]
+        spec, rows = TABLES[name], df.count()
         for key in spec.unique:
-            keyed = df.where(_all_present(key))
+            # Most keys are unique, so counting them before the shuffle would only fill memory.
+            keyed = dealt_by(df.where(_all_present(key)).select(*key), key, rows)
             counts = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(
                 F.col("row_count") > 1
             )

@@ -10,9 +10,11 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from fundlens.functions import common
 from fundlens.functions.common import labels_overlapping, range_label
 from fundlens.operators import integrity, portfolio, reporting, series, valuation
 from fundlens.schema import TABLES
+from tests.test_plans import plan_text
 
 DAY = dt.date(2024, 3, 1)
 # Types of the amounts on a valued line.
@@ -404,3 +406,12 @@ def test_lines_of_a_widely_held_fund_are_shared_out_between_tasks(spark):
         if "nav_client" in found.columns:
             values = {tuple(r) for r in found.select("preferred_currency", "nav_client").distinct().collect()}
             assert values == {(None, None), ("USD", D("1.00")), ("USD", D("0.50")), ("EUR", D("0.25")), ("CHF", None)}
+
+
+def test_tasks_that_group_rows_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(common, "TASK_ROWS", 100)
+    rows = [(i, i % 7, i % 500, DAY, D(1), None) for i in range(2000)]
+    positions = table(spark, "positions", rows)
+    for found in (portfolio.instrument_holders(positions), integrity.duplicate_keys({"positions": positions})):
+        assert "REPARTITION_BY_NUM" in plan_text(found) and "21)" in plan_text(found)
+    assert portfolio.instrument_holders(positions).count() == 500
