@@ -415,3 +415,14 @@ def test_tasks_that_group_rows_do_not_grow_with_the_table(spark, monkeypatch):
     for found in (portfolio.instrument_holders(positions), integrity.duplicate_keys({"positions": positions})):
         assert "REPARTITION_BY_NUM" in plan_text(found) and "21)" in plan_text(found)
     assert portfolio.instrument_holders(positions).count() == 500
+
+
+def test_change_attribution_groups_positions_and_joins_prices_in_one_shuffle(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        tables = [table(spark, n, []) for n in ("positions", "funds", "instruments", "prices", "fx_rates")]
+        text = plan_text(valuation.current_holdings(*tables, unpriced=True)).split("\n\n")[0]
+        assert text.count("Exchange") - text.count("BroadcastExchange") <= 3  # positions, prices and rates
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
