@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast
 from fundlens.llm.rows import map_arrow, pieces, with_text_columns
 
 NGRAM = 4
 BUCKETS = 1 << 15
-# Labelled texts that train and calibrate, for each label; a documented bound, not a corpus cap.
-LABELLED_ROWS = 20_000
+# Decimals of the score to which labelled texts are counted for the threshold.
+SCORE_PLACES = 5
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -103,23 +104,18 @@ def _mean_ratio(texts: list[bytes], ratio: np.ndarray) -> np.ndarray:
     return np.diff(sums, prepend=0.0) / np.maximum(1, np.diff(ends, prepend=0))
 
 
-def labelled(labels: DataFrame, flag: str, rows: int, key: str = "doc_id") -> DataFrame:
-    """(key, flag) of at most ``rows`` labelled rows for each value 0 and 1, chosen by hash."""
-    part = lambda v: labels.where(F.col(flag) == v).select(key, flag).orderBy(F.xxhash64(key), key).limit(rows)
-    return part(0).unionByName(part(1)).dropDuplicates([key])
+def best_cut(low: np.ndarray, high: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score that keeps most good texts and fewest bad ones, in the middle of its gap.
 
-
-def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
-    """The score that keeps most good texts and fewest bad ones, in the middle of its gap."""
-    if not len(good):
+    Steps of the score, in order, each have their lowest and highest score and their numbers of good and bad texts.
+    """
+    if not good.sum():
         return -np.inf
-    if not len(bad):
-        return float(np.quantile(good, 0.005))
-    both = np.unique(np.concatenate([good, bad]))
-    cuts = np.concatenate([[both[0] - 1], (both[1:] + both[:-1]) / 2])
-    kept = 1 - np.searchsorted(np.sort(good), cuts) / len(good)
-    passed = 1 - np.searchsorted(np.sort(bad), cuts) / len(bad)
-    return float(cuts[np.argmax(kept - passed)])
+    if not bad.sum():
+        return float(low[np.searchsorted(np.cumsum(good), 0.005 * good.sum(), side="right")])
+    cuts = np.concatenate([[low[0] - 1], (low[1:] + high[:-1]) / 2])
+    lost, stopped = ((np.cumsum(n) - n) / n.sum() for n in (good, bad))
+    return float(cuts[np.argmax(stopped - lost)])
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -128,11 +124,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     ``labels`` has the key and ``quality`` (1 good, 0 bad). The corpus counts cover every text.
     ``base_failed`` marks texts of under 50 words and texts mostly made of repeated windows of
     three words; the others are kept if ``score``, the mean log ratio per n-gram, reaches the
-    threshold that parts the labelled texts best. Without labels, only ``base_failed`` decides.
+    threshold that parts the labelled texts best. Every labelled text counts, for both. Without labels,
+    only ``base_failed`` decides.
     A null text counts as one without words. Existing columns of these names are replaced.
     """
-    chosen = F.broadcast(labelled(labels, "quality", LABELLED_ROWS, key))  # at most 2 x LABELLED_ROWS rows
-    marked = docs.join(chosen.select(key, F.col("quality").alias("_quality")), key, "left")
+    marks = labels.where("quality IN (0, 1)").groupBy(key).agg(F.max("quality").alias("_quality"))
+    marked = docs.join(bounded_broadcast(marks, BROADCAST_KEY_LIMIT), key, "left")
     counts = _counts(marked.withColumn("_trusted", F.coalesce(F.col("_quality") == 1, F.lit(False))), text)
     share = (counts + 1) / (counts + 1).sum(axis=1, keepdims=True)
     ratio = np.log(share[1] / share[0]).astype(np.float32)
@@ -143,8 +140,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         return {"_score": _mean_ratio(texts, ratio), "_failed": failed}
 
     known = with_text_columns(marked.where("_quality IS NOT NULL"), text, {"_score": "double", "_failed": "boolean"}, judge, ["_quality"])
-    found = np.array([tuple(r) for r in known.where("NOT _failed").select("_quality", "_score").collect()] or np.empty((0, 2)))
-    cut = best_cut(found[found[:, 0] == 1, 1], found[found[:, 0] == 0, 1])
+    steps = known.where("NOT _failed").groupBy(F.round("_score", SCORE_PLACES).alias("step")).agg(
+        F.min("_score"), F.max("_score"), F.sum("_quality"), F.sum(1 - F.col("_quality"))).orderBy("step").drop("step")
+    cut = best_cut(*np.array([tuple(r) for r in steps.collect()], float).reshape(-1, 4).T)
 
     def compute(texts: list[bytes]) -> dict[str, object]:
         out = text_statistics(texts)

@@ -213,6 +213,17 @@ def test_quality_statistics_and_verdict(spark):
     assert of(80) == (13, 13, 0, 1, 12, True) and of(81) == (4, 4, 2, 0, 0, True)
 
 
+def test_every_labelled_text_counts_for_the_quality_threshold(spark, monkeypatch):
+    # Made-up texts; the more signs one has, the worse it is.
+    docs = spark.range(41_000).selectExpr(
+        "id AS doc_id", "concat(array_join(transform(sequence(1, 60), i -> concat('w', i)), ' '), repeat(' ##', cast(id % 10 AS int))) AS text")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 10 < 5 AS int) AS quality")
+    seen, real = [], quality.best_cut
+    monkeypatch.setattr(quality, "best_cut", lambda *steps: seen.extend(steps) or real(*steps))
+    quality.quality_scores(docs, labels)
+    assert [int(n.sum()) for n in seen[-2:]] == [20_500, 20_500]
+
+
 def test_benchmark_windows_equal_a_plain_search(spark):
     rng = random.Random(6)
     vocabulary = made_up(rng, 6)
