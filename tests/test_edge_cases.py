@@ -403,6 +403,7 @@ def test_lines_of_a_widely_held_fund_are_shared_out_between_tasks(spark):
     ):
         tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(tasks) == rows and max(tasks) < rows / 2
+        assert "ShuffledHashJoin" not in plan_text(found)  # it would decode a line again for every subscriber
         if "nav_client" in found.columns:
             values = {tuple(r) for r in found.select("preferred_currency", "nav_client").distinct().collect()}
             assert values == {(None, None), ("USD", D("1.00")), ("USD", D("0.50")), ("EUR", D("0.25")), ("CHF", None)}
