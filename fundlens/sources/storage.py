@@ -127,10 +127,13 @@ def merge_latest(
     A batch has a folder of its own, split by ``period`` (a string column computed from the
     business date), and only ever replaces that folder. A write that stops half-way therefore
     harms no earlier batch, and running the batch again completes it.
+
+    Rows are dealt by ranges of (period, ``keys``) before repeated keys are resolved, so one shuffle
+    serves that and the layout of the files.
     """
-    latest = latest_by_key(feed.withColumn(PERIOD, period), keys + [PERIOD], order)
+    dealt = feed.withColumn(PERIOD, period).repartitionByRange(PERIOD, *keys)
     (
-        latest.repartitionByRange(PERIOD, *keys)
+        latest_by_key(dealt, [PERIOD, *keys], order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PERIOD)
@@ -140,11 +143,13 @@ def merge_latest(
 
 def read_store(
     spark: SparkSession, path: str, schema: StructType, keys: list[str], order: list[str],
-    periods: list[str] | None = None,
+    periods: list[str] | None = None, dealt: list[str] | None = None, with_batch: bool = False,
 ) -> DataFrame | None:
     """The latest row per key over all batches of a merge store; None where it has none yet.
 
-    ``periods`` limits the read to those month partitions (the others are pruned unread).
+    ``periods`` limits the read to those month partitions (the others are pruned unread). ``dealt`` names
+    the keys by which the rows are joined next: one shuffle then serves both. ``with_batch`` adds the name of
+    the batch that each row came with. Rows of a single batch have been resolved when it was merged.
     """
     full = StructType([*schema.fields, StructField(BATCH_FOLDER, StringType()), StructField(PERIOD, StringType())])
     df = read_if_present(spark, path, full)
@@ -152,7 +157,11 @@ def read_store(
         return None
     if periods is not None:
         df = df.where(F.col(PERIOD).isin(periods))
-    return latest_by_key(df.drop(BATCH_FOLDER, PERIOD), keys, order)
+    batches = {f.split(f"/{BATCH_FOLDER}=")[1].split("/")[0] for f in df.inputFiles()}
+    df = df.drop(PERIOD) if with_batch else df.drop(BATCH_FOLDER, PERIOD)
+    if len(batches) <= 1:
+        return df
+    return latest_by_key(df.repartition(*dealt) if dealt else df, keys, order)
 
 
 def month_of(date_col: str) -> Column:

@@ -22,6 +22,7 @@ from fundlens.session import ensure_checkpoint_dir
 from fundlens.sources import storage
 
 BATCH = "_batch"
+LINE_KEYS = ["instrument_id", "position_date"]
 # Files that one micro-batch takes in at most.
 MAX_FILES = 1000
 
@@ -78,7 +79,7 @@ def nav_stream_refresh(
 
     Both feeds run as one query (a union in a common shape), so one checkpoint covers both. Each
     batch merges its rows into the position and price stores, then revalues exactly the lines
-    whose position or price the batch touched and merges them into the NAV store. Funds,
+    whose current position or price came with the batch and merges them into the NAV store. Funds,
     instruments and rates are static; a rate key held by several rows uses the highest id.
     """
     ensure_checkpoint_dir(spark)
@@ -105,7 +106,6 @@ def nav_stream_refresh(
     feed = pos.select(*common).unionByName(prc.select(*common))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint()
         bp = batch.where((F.col("kind") == "P") & F.col("instrument_id").isNotNull()).select(
             F.col("row_id").alias("position_id"), "fund_id", "instrument_id",
             F.col("day").alias("position_date"), "quantity", "loaded_at",
@@ -120,17 +120,16 @@ def nav_stream_refresh(
                              storage.month_of("price_date"), batch_id)
         # Lines touched by this batch lie in the months of its rows: read only those partitions.
         months = [r.m for r in batch.select(storage.month_of("day").alias("m")).distinct().collect()]
-        positions = storage.read_store(spark, pos_path, TABLES["positions"].schema,
-                                       POSITION_KEYS, POSITION_ORDER, months)
-        prices = storage.read_store(spark, px_path, TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER, months)
-        touched_pos = bp.select(*POSITION_KEYS)
-        touched_px = br.select("instrument_id", F.col("price_date").alias("position_date"))
-        affected = positions.join(touched_px, ["instrument_id", "position_date"], "left_semi") \
-            .select(*POSITION_KEYS).unionByName(touched_pos).distinct()
+        positions = storage.read_store(spark, pos_path, TABLES["positions"].schema, POSITION_KEYS, POSITION_ORDER,
+                                       months, LINE_KEYS, with_batch=True)
+        prices = storage.read_store(spark, px_path, TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER, months,
+                                    with_batch=True)
+        held_in, priced_in = (F.col(storage.BATCH_FOLDER).alias(c) for c in ("held_in", "priced_in"))
         valued = valuation.value_holdings(
-            positions.join(affected, POSITION_KEYS, "left_semi").select(*valuation.POSITION_VALUES),
-            prices.select(*valuation.PRICE_VALUES), dimensions,
-        ).select(*valuation.HOLDING_COLUMNS, F.lit(batch_id).cast("bigint").alias(BATCH))
+            positions.select(*valuation.POSITION_VALUES, held_in),
+            prices.select(*valuation.PRICE_VALUES, priced_in), dimensions,
+        ).where((F.col("held_in") == str(batch_id)) | (F.col("priced_in") == str(batch_id))).select(
+            *valuation.HOLDING_COLUMNS, F.lit(batch_id).cast("bigint").alias(BATCH))
         storage.merge_latest(valued, nav_path, POSITION_KEYS, [BATCH],
                              storage.month_of("position_date"), batch_id)
 

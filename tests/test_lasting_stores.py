@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from fundlens.schema import LOAD_ORDER, TABLES
 from fundlens.sources import storage
 from fundlens.sources.tables import read_tables
 from tests.conftest import as_bag, data_dir
+from tests.test_plans import plan_text
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -111,6 +113,21 @@ def test_a_month_is_closed_only_when_it_is_over(spark, scratch):
     assert close("2024-11-01", "store") == close("2024-11-01", "whole") > early
 
 
+def test_a_store_shuffles_only_where_batches_may_repeat_keys(spark, scratch):
+    prices = lambda *rows: spark.createDataFrame(
+        [(n, 7, dt.date(2024, 6, d), D(p), "USD", None, dt.datetime(2024, 6, 9)) for n, d, p in rows], TABLES["prices"].schema)
+    keys, order = ["instrument_id", "price_date"], ["loaded_at", "price_id"]
+    merge = lambda df, batch: storage.merge_latest(df, scratch, keys, order, storage.month_of("price_date"), batch)
+    read = lambda: storage.read_store(spark, scratch, TABLES["prices"].schema, keys, order, dealt=keys, with_batch=True)
+    found = lambda: {(r["price_id"], r["close_price"], r["batch"]) for r in read().collect()}
+    merge(prices((1, 3, 5), (2, 3, 6), (3, 4, 7)), 0)
+    assert "Exchange" not in plan_text(read())
+    assert found() == {(2, D(6), "0"), (3, D(7), "0")}
+    merge(prices((4, 3, 8)), 1)
+    assert plan_text(read()).split("\n\n")[0].count("Exchange") == 1
+    assert found() == {(4, D(8), "1"), (3, D(7), "0")}
+
+
 def test_lookups_see_rows_loaded_after_the_layout_was_written(spark, scratch):
     raw, rows = f"{scratch}/raw", lambda *ids: spark.createDataFrame([(i, "a") for i in ids], "id long, name string")
     laid = lambda: storage.clustered_once(spark.read.schema("id long, name string").parquet(raw), f"{scratch}/store", "t", ["id"])
