@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fundlens.functions.common import BROADCAST_KEY_LIMIT, bounded_broadcast
 from fundlens.operators.valuation import (
     HOLDING_COLUMNS, POSITION_VALUES, PRICE_VALUES, holding_dimensions, holdings_sql, value_holdings,
 )
 from fundlens.schema import MONEY_SUM, TABLES
 from fundlens.session import ensure_checkpoint_dir
 from fundlens.sources import storage
-from fundlens.streaming.feeds import POSITION_KEYS, POSITION_ORDER, PRICE_KEYS, PRICE_ORDER
+from fundlens.streaming.feeds import LINE_KEYS, POSITION_KEYS, POSITION_ORDER, PRICE_KEYS, PRICE_ORDER
 
 VIEW = "v_daily_nav"
 CLOSES = "fund_id bigint, nav_date date, lines bigint, nav_usd decimal(30,2), close_month string"
@@ -36,12 +37,38 @@ def define_nav_view(spark: SparkSession, store: str, dimensions: tuple[DataFrame
     Each read of the view values the store anew. A view keeps the list of files it was defined
     with, so it is defined again after every merge.
     """
-    positions = storage.read_store(spark, f"{store}/positions", TABLES["positions"].schema, POSITION_KEYS, POSITION_ORDER)
+    positions = storage.read_store(spark, f"{store}/positions", TABLES["positions"].schema, POSITION_KEYS, POSITION_ORDER,
+                                   dealt=LINE_KEYS)
     prices = storage.read_store(spark, f"{store}/prices", TABLES["prices"].schema, PRICE_KEYS, PRICE_ORDER)
     value_holdings(positions.select(*POSITION_VALUES), prices.select(*PRICE_VALUES), dimensions).select(
         *HOLDING_COLUMNS).createOrReplaceTempView(VIEW)
 
 
+def _last_values(lines: DataFrame) -> DataFrame:
+    """Each fund's latest day in ``lines``, with the number of its lines and their value."""
+    days = lines.groupBy("fund_id", "position_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("nav_usd").cast(MONEY_SUM).alias("nav_usd"))
+    last = days.groupBy("fund_id").agg(F.max(F.struct("position_date", "lines", "nav_usd")).alias("d"))
+    return last.select("fund_id", F.col("d.position_date").alias("nav_date"), "d.lines", "d.nav_usd")
+
+
+def _write_figures(lines: DataFrame, funds: DataFrame, first: dt.date, path: str) -> None:
+    """Store every fund's last value up to the end of the month that begins with ``first``.
+
+    Most funds have a line in that month. The month before, and then all earlier days, are valued only for
+    funds that are still without a figure.
+    """
+    spark, day = lines.sparkSession, F.col("position_date")
+    before = (first - dt.timedelta(days=1)).replace(day=1)
+    _last_values(lines.where(day.between(F.lit(first), F.last_day(F.lit(first))))).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static").parquet(path)
+    for earlier in ((day >= F.lit(before)) & (day < F.lit(first)), day < F.lit(before)):
+        found = bounded_broadcast(spark.read.schema("fund_id bigint").parquet(path), BROADCAST_KEY_LIMIT)
+        if funds.join(found, "fund_id", "left_anti").isEmpty():
+            return
+        _last_values(lines.where(earlier).join(found, "fund_id", "left_anti")).write.mode("append").parquet(path)
+
+
 def month_close_cycle(
     spark: SparkSession, tables: dict[str, DataFrame], store: str, today: dt.date | None = None
 ) -> DataFrame:
@@ -70,11 +97,7 @@ def month_close_cycle(
         storage.merge_latest(_loaded_in(prices, first), f"{store}/prices", PRICE_KEYS, PRICE_ORDER,
                              storage.month_of("price_date"), name)
         define_nav_view(spark, store, dimensions)
-        days = spark.table(VIEW).where(F.col("position_date") <= F.last_day(F.lit(first))).groupBy(
-            "fund_id", "position_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("nav_usd").cast(MONEY_SUM).alias("nav_usd"))
-        last = days.groupBy("fund_id").agg(F.max(F.struct("position_date", "lines", "nav_usd")).alias("d"))
-        last.select("fund_id", F.col("d.position_date").alias("nav_date"), "d.lines", "d.nav_usd").write.mode(
-            "overwrite").option("partitionOverwriteMode", "static").parquet(f"{store}/closes/close_month={name}")
+        _write_figures(spark.table(VIEW), dimensions[0], first, f"{store}/closes/close_month={name}")
         spark.createDataFrame([(first,)], "month date").write.mode("append").parquet(f"{store}/closed")
     figures = storage.read_if_present(spark, f"{store}/closes", StructType.fromDDL(CLOSES))
     if figures is None:

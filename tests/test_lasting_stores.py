@@ -113,6 +113,29 @@ def test_a_month_is_closed_only_when_it_is_over(spark, scratch):
     assert close("2024-11-01", "store") == close("2024-11-01", "whole") > early
 
 
+def test_a_close_values_earlier_days_only_for_funds_without_a_line_in_its_month(spark, scratch, monkeypatch):
+    day, loaded = dt.date, dt.datetime(2024, 6, 30, 12)
+    make = lambda name, rows: spark.createDataFrame(rows, TABLES[name].schema)
+    # Fund 1 is held in the month closed, fund 2 last in the month before, fund 3 long before, fund 4 never.
+    held = [(1, day(2024, 1, 5)), (1, day(2024, 6, 3)), (1, day(2024, 6, 4)), (2, day(2024, 2, 5)), (2, day(2024, 5, 6)), (3, day(2023, 3, 7)),
+            (1, day(2024, 7, 1))]
+    tables = {
+        "positions": make("positions", [(n, fund, 7, d, D(10), loaded) for n, (fund, d) in enumerate(held)]),
+        "prices": make("prices", [(n, 7, d, D(2), "USD", None, loaded) for n, (_, d) in enumerate(held)]),
+        "funds": spark.range(1, 5).withColumnRenamed("id", "fund_id"),
+        "instruments": spark.range(7, 8).withColumnRenamed("id", "instrument_id"),
+        "fx_rates": make("fx_rates", []),
+    }
+    valued, last = [], month_close._last_values
+    monkeypatch.setattr(month_close, "_last_values", lambda lines: valued.append(
+        {(r["fund_id"], r["position_date"]) for r in lines.collect()}) or last(lines))
+    closed = month_close.month_close_cycle(spark, tables, f"{scratch}/store", day(2024, 7, 2))
+    assert sorted(tuple(r) for r in closed.collect()) == [
+        ("2024-06", 1, day(2024, 6, 4), 1, D("20.00")), ("2024-06", 2, day(2024, 5, 6), 1, D("20.00")),
+        ("2024-06", 3, day(2023, 3, 7), 1, D("20.00"))]
+    assert valued == [{(1, day(2024, 6, 3)), (1, day(2024, 6, 4))}, {(2, day(2024, 5, 6))}, {(3, day(2023, 3, 7))}]
+
+
 def test_a_store_shuffles_only_where_batches_may_repeat_keys(spark, scratch):
     prices = lambda *rows: spark.createDataFrame(
         [(n, 7, dt.date(2024, 6, d), D(p), "USD", None, dt.datetime(2024, 6, 9)) for n, d, p in rows], TABLES["prices"].schema)
